@@ -127,6 +127,24 @@ def rules_frame(spark: SparkSession, rules: Sequence[HolidayRule] = DEFAULT_RULE
 
 # ---------------------------------------------------------------- predicates on a date
 
+def _by_kind(kind: ColumnOrValue, branches: dict, default) -> Column:
+    """The branch for ``kind``: chosen in Python for a literal kind, by ``CASE`` for a column.
+
+    Choosing in Python keeps the plan of a literal rule to the one expression it
+    needs instead of five, which matters when many rules are combined.
+    """
+    if isinstance(kind, str):
+        chosen = branches.get(kind)
+        if chosen is not None:
+            return chosen
+        return default if default is not None else F.lit(None).cast("date")
+    kind_col = lit_or_col(kind)
+    out = None
+    for name, expr in branches.items():
+        out = F.when(kind_col == name, expr) if out is None else out.when(kind_col == name, expr)
+    return out.otherwise(default) if default is not None else out
+
+
 def _year_allowed(year: Column, first_year: ColumnOrValue, year_step: ColumnOrValue) -> Column:
     fy = lit_or_col(first_year)
     step = lit_or_col(year_step)
@@ -164,14 +182,10 @@ def kind_matches(
     nth_match = same_weekday & (F.floor((dom + 6) / 7) == n)
     last_match = same_weekday & (dom + 7 > F.dayofmonth(F.last_day(d)))
     window_match = same_weekday & dom.between(lo, hi)
-    kind_col = lit_or_col(kind)
-    return (
-        F.when(kind_col == "fixed", fixed)
-        .when(kind_col == "observed", observed)
-        .when(kind_col == "nth", nth_match)
-        .when(kind_col == "last", last_match)
-        .when(kind_col == "window", window_match)
-        .otherwise(F.lit(False))
+    return _by_kind(
+        kind,
+        {"fixed": fixed, "observed": observed, "nth": nth_match, "last": last_match, "window": window_match},
+        F.lit(False),
     )
 
 
@@ -269,13 +283,8 @@ def occurrence_date(
         w.between(1, 7) & lo.between(F.lit(1), dim) & (window_day <= hi),
         nth_day_of_month(window_day),
     )
-    kind_col = lit_or_col(kind)
-    return (
-        F.when(kind_col == "fixed", fixed)
-        .when(kind_col == "observed", observed)
-        .when(kind_col == "nth", nth_valid)
-        .when(kind_col == "last", last_day)
-        .when(kind_col == "window", window)
+    return _by_kind(
+        kind, {"fixed": fixed, "observed": observed, "nth": nth_valid, "last": last_day, "window": window}, None
     )
 
 

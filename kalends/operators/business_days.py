@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
-from kalends.functions.holidays import DEFAULT_RULES, HolidayRule, occurrence_date, year_allowed_for
+from kalends.functions.holidays import DEFAULT_RULES, HolidayRule, occurrence_date, rules_frame, year_allowed_for
 
 DateCol = Union[str, Column]
 
@@ -109,27 +109,33 @@ def closing_days_by_year(
     """
     closing = [r for r in rules if r.closes_business]
     years = spark.range(first_year, last_year + 1, numPartitions=1).select(F.col("id").cast("int").alias("year"))
-    y = F.col("year")
-    candidates = []
-    for r in closing:
-        for offset in (-1, 0, 1):
-            occ = occurrence_date(
-                y + offset, r.kind, r.month, r.day, r.weekday, r.nth, r.day_from, r.day_to, corrected
-            )
-            candidates.append(F.when(year_allowed_for(occ, r.first_year, r.year_step), occ))
-    if candidates:
-        closed = F.array_sort(
-            F.array_distinct(
-                F.filter(F.array(*candidates), lambda x: x.isNotNull() & (F.year(x) == y) & D.is_weekday(x))
+    empty = F.array().cast("array<date>")
+    if closing:
+        # Rules as rows, exploded over the years (one on either side, since an
+        # observed day can cross a year end): rules x years rows, one expression.
+        rule_years = rules_frame(spark, closing).withColumn(
+            "rule_year", F.explode(F.sequence(F.lit(first_year - 1), F.lit(last_year + 1)))
+        )
+        occ = occurrence_date(
+            F.col("rule_year"), F.col("kind"), F.col("rule_month"), F.col("rule_day"), F.col("rule_weekday"),
+            F.col("rule_nth"), F.col("day_from"), F.col("day_to"), corrected,
+        )
+        days = (
+            rule_years.select(occ.alias("d"), "first_year", "year_step")
+            .where(
+                F.col("d").isNotNull()
+                & year_allowed_for(F.col("d"), F.col("first_year"), F.col("year_step"))
+                & D.is_weekday(F.col("d"))
             )
+            .groupBy(F.year("d").alias("year"))
+            .agg(F.array_sort(F.collect_set("d")).alias("closed"))
         )
+        by_year = years.join(days, "year", "left").withColumn("closed", F.coalesce("closed", empty))
     else:
-        closed = F.array().cast("array<date>")
-    by_year = years.withColumn("closed", closed)
+        by_year = years.withColumn("closed", empty)
     # The window runs over at most 9,999 year rows, independent of any data size.
     w = Window.orderBy("year")
     before = F.sum(F.size("closed")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    empty = F.array().cast("array<date>")
     return by_year.select(
         "year",
         "closed",

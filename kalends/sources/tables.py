@@ -79,8 +79,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Reads table ``name`` as a file stream, in stored order, ``files_per_batch`` files a micro-batch."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(folder, name))
-    )
+    path = table_path(folder, name)
+    if os.path.isfile(path):
+        # A stream source lists a folder; a glob naming the single file lets it read that file.
+        path = path[:-1] + "[" + path[-1] + "]"
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
