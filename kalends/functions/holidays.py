@@ -130,17 +130,21 @@ def rules_frame(spark: SparkSession, rules: Sequence[HolidayRule] = DEFAULT_RULE
 def _by_kind(kind: ColumnOrValue, branches: dict, default) -> Column:
     """The branch for ``kind``: chosen in Python for a literal kind, by ``CASE`` for a column.
 
+    ``branches`` maps each kind to a function building its expression, so only
+    the branches that can be taken are built.
+
     Choosing in Python keeps the plan of a literal rule to the one expression it
     needs instead of five, which matters when many rules are combined.
     """
     if isinstance(kind, str):
         chosen = branches.get(kind)
         if chosen is not None:
-            return chosen
+            return chosen()
         return default if default is not None else F.lit(None).cast("date")
     kind_col = lit_or_col(kind)
     out = None
-    for name, expr in branches.items():
+    for name, build in branches.items():
+        expr = build()
         out = F.when(kind_col == name, expr) if out is None else out.when(kind_col == name, expr)
     return out.otherwise(default) if default is not None else out
 
@@ -171,20 +175,30 @@ def kind_matches(
     lo, hi = lit_or_col(day_from), lit_or_col(day_to)
     dow = F.dayofweek(d)
     dom = F.dayofmonth(d)
-    last_same_day = F.when(lit_or_col(corrected), F.lit(6)).otherwise(F.lit(5))
-    fixed = _month_day_is(d, m, k)
-    observed = (
-        (dow.between(F.lit(2), last_same_day) & fixed)
-        | ((dow == 6) & _month_day_is(shift_days(d, 1), m, k))
-        | ((dow == 2) & _month_day_is(shift_days(d, -1), m, k))
-    )
-    same_weekday = (F.month(d) == m) & (dow == w)
-    nth_match = same_weekday & (F.floor((dom + 6) / 7) == n)
-    last_match = same_weekday & (dom + 7 > F.dayofmonth(F.last_day(d)))
-    window_match = same_weekday & dom.between(lo, hi)
+
+    def fixed() -> Column:
+        return _month_day_is(d, m, k)
+
+    def observed() -> Column:
+        last_same_day = F.when(lit_or_col(corrected), F.lit(6)).otherwise(F.lit(5))
+        return (
+            (dow.between(F.lit(2), last_same_day) & fixed())
+            | ((dow == 6) & _month_day_is(shift_days(d, 1), m, k))
+            | ((dow == 2) & _month_day_is(shift_days(d, -1), m, k))
+        )
+
+    def same_weekday() -> Column:
+        return (F.month(d) == m) & (dow == w)
+
     return _by_kind(
         kind,
-        {"fixed": fixed, "observed": observed, "nth": nth_match, "last": last_match, "window": window_match},
+        {
+            "fixed": fixed,
+            "observed": observed,
+            "nth": lambda: same_weekday() & (F.floor((dom + 6) / 7) == n),
+            "last": lambda: same_weekday() & (dom + 7 > F.dayofmonth(F.last_day(d))),
+            "window": lambda: same_weekday() & dom.between(lo, hi),
+        },
         F.lit(False),
     )
 
@@ -204,34 +218,40 @@ def holiday_flags(d: Column, rules: Sequence[HolidayRule] = DEFAULT_RULES, corre
     ``holiday_name`` is the name of the matching rule with the highest priority
     number; ``closes_business`` is whether any matching rule closes business.
     """
-    matches = [(r, rule_matches(d, r, corrected)) for r in rules]
-    any_match = F.lit(False)
-    company = F.lit(False)
-    closes = F.lit(False)
-    for r, m in matches:
-        any_match = any_match | m
-        if r.is_company_holiday:
-            company = company | m
-        if r.closes_business:
-            closes = closes | m
-    name = None
-    for r, m in sorted(matches, key=lambda rm: -rm[0].priority):
-        name = F.when(m, F.lit(r.holiday_name)) if name is None else name.when(m, F.lit(r.holiday_name))
+    # Priorities of the matching rules, evaluated once per row; every flag is
+    # derived from this small array instead of re-testing the rules.
+    hits = F.array_compact(F.array(*[F.when(rule_matches(d, r, corrected), F.lit(int(r.priority))) for r in rules]))
+
+    def overlap(priorities: list) -> Column:
+        if not priorities:
+            return F.lit(False)
+        return F.arrays_overlap(hits, F.array(*[F.lit(int(p)) for p in priorities]))
+
+    names: dict[int, str] = {}
+    for r in rules:
+        names.setdefault(int(r.priority), r.holiday_name)
+    if len(names) == len(rules):
+        lookup = F.create_map(*[x for p, nm in sorted(names.items()) for x in (F.lit(p), F.lit(nm))])
+        name = F.element_at(lookup, F.array_max(hits))
+    else:
+        name = None
+        for r in sorted(rules, key=lambda r: -r.priority):
+            m = F.array_contains(hits, F.lit(int(r.priority)))
+            name = F.when(m, F.lit(r.holiday_name)) if name is None else name.when(m, F.lit(r.holiday_name))
+    if not rules:
+        name = F.lit(None).cast("string")
     return {
-        "is_holiday": F.when(any_match, F.lit(True)),
-        "is_company_holiday": F.when(company, F.lit(True)),
-        "holiday_name": name if name is not None else F.lit(None).cast("string"),
-        "closes_business": F.when(d.isNotNull(), closes),
+        "is_holiday": F.when(F.size(hits) > 0, F.lit(True)),
+        "is_company_holiday": F.when(overlap([r.priority for r in rules if r.is_company_holiday]), F.lit(True)),
+        "holiday_name": name,
+        "closes_business": F.when(d.isNotNull(), overlap([r.priority for r in rules if r.closes_business])),
     }
 
 
 def is_business_day(d: Column, rules: Sequence[HolidayRule] = DEFAULT_RULES, corrected: ColumnOrValue = False) -> Column:
     """Weekday with no matching rule that closes business; NULL for a NULL date."""
-    closes = F.lit(False)
-    for r in rules:
-        if r.closes_business:
-            closes = closes | rule_matches(d, r, corrected)
-    return F.dayofweek(d).between(2, 6) & ~closes
+    closing = [r for r in rules if r.closes_business]
+    return F.dayofweek(d).between(2, 6) & ~holiday_flags(d, closing, corrected)["closes_business"]
 
 
 # ---------------------------------------------------------------- occurrence in a year
@@ -265,26 +285,37 @@ def occurrence_date(
     def nth_day_of_month(dd: Column) -> Column:
         return F.when(dd.between(F.lit(1), dim), F.date_add(first, (dd - 1).cast("int")))
 
-    fixed = nth_day_of_month(k)
-    fixed_dow = F.dayofweek(fixed)
-    last_same_day = F.when(lit_or_col(corrected), F.lit(6)).otherwise(F.lit(5))
-    observed = (
-        F.when(fixed_dow.between(F.lit(2), last_same_day), fixed)
-        .when(fixed_dow == 7, shift_days(fixed, -1))
-        .when(fixed_dow == 1, shift_days(fixed, 1))
-    )
-    nth_day = nth_day_of_month(F.pmod(w - first_dow, F.lit(7)) + 1 + (n - 1) * 7)
-    nth_valid = F.when(n.between(1, 5) & w.between(1, 7), nth_day)
-    last = F.last_day(first)
-    last_day = F.when(w.between(1, 7), F.date_sub(last, F.pmod(F.dayofweek(last) - w, F.lit(7)).cast("int")))
-    lo_dow = F.pmod(first_dow + lo - 1 - 1, F.lit(7)) + 1
-    window_day = lo + F.pmod(w - lo_dow, F.lit(7))
-    window = F.when(
-        w.between(1, 7) & lo.between(F.lit(1), dim) & (window_day <= hi),
-        nth_day_of_month(window_day),
-    )
+    def fixed() -> Column:
+        return nth_day_of_month(k)
+
+    def observed() -> Column:
+        day = fixed()
+        day_dow = F.dayofweek(day)
+        last_same_day = F.when(lit_or_col(corrected), F.lit(6)).otherwise(F.lit(5))
+        return (
+            F.when(day_dow.between(F.lit(2), last_same_day), day)
+            .when(day_dow == 7, shift_days(day, -1))
+            .when(day_dow == 1, shift_days(day, 1))
+        )
+
+    def nth_valid() -> Column:
+        nth_day = nth_day_of_month(F.pmod(w - first_dow, F.lit(7)) + 1 + (n - 1) * 7)
+        return F.when(n.between(1, 5) & w.between(1, 7), nth_day)
+
+    def last_weekday() -> Column:
+        last = F.last_day(first)
+        return F.when(w.between(1, 7), F.date_sub(last, F.pmod(F.dayofweek(last) - w, F.lit(7)).cast("int")))
+
+    def window() -> Column:
+        lo_dow = F.pmod(first_dow + lo - 1 - 1, F.lit(7)) + 1
+        window_day = lo + F.pmod(w - lo_dow, F.lit(7))
+        return F.when(
+            w.between(1, 7) & lo.between(F.lit(1), dim) & (window_day <= hi),
+            nth_day_of_month(window_day),
+        )
+
     return _by_kind(
-        kind, {"fixed": fixed, "observed": observed, "nth": nth_valid, "last": last_day, "window": window}, None
+        kind, {"fixed": fixed, "observed": observed, "nth": nth_valid, "last": last_weekday, "window": window}, None
     )
 
 

@@ -195,13 +195,24 @@ def with_business_days_between(
 
 def _nearest(d: Column, tag: str, after: bool) -> Column:
     near = F.col(f"__{tag}_closed_near")
-    # Among the first size(near) + 1 weekdays on one side, at most size(near) are
-    # closed, so the first open one is the nearest business day.
-    steps = F.sequence(F.lit(1), F.size(near) + 1)
-    step = weekday_after if after else weekday_before
-    candidates = F.transform(steps, lambda k: step(d, k))
-    open_days = F.filter(candidates, lambda x: x.isNull() | ~F.array_contains(near, x))
-    return F.element_at(open_days, 1)
+    # Any 2s + 7 consecutive days hold at least s + 1 weekdays, so when at most s
+    # of them are closed the first (or last) open weekday among them is the
+    # nearest business day.  The closed days inside the widest such span are
+    # picked first (usually none or one), which makes the final span about a week.
+    n = D.day_number(d)
+    lo_bound = F.lit((D.MIN_DATE - D.UNIX_EPOCH).days)
+    hi_bound = F.lit((D.MAX_DATE - D.UNIX_EPOCH).days)
+    widest = F.size(near) * 2 + 7
+    if after:
+        local = F.filter(near, lambda h: (h > d) & (D.day_number(h) <= n + widest))
+    else:
+        local = F.filter(near, lambda h: (h < d) & (D.day_number(h) >= n - widest))
+    span = F.size(local) * 2 + 7
+    lo_n = (n + 1) if after else F.greatest(n - span, lo_bound)
+    hi_n = F.least(n + span, hi_bound) if after else (n - 1)
+    days = F.sequence(D.from_day_number(lo_n), D.from_day_number(hi_n))
+    open_days = F.filter(days, lambda x: D.is_weekday(x) & ~F.array_contains(local, x))
+    return F.when(lo_n <= hi_n, F.element_at(open_days, 1 if after else -1))
 
 
 def with_adjacent_business_days(

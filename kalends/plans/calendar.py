@@ -79,6 +79,7 @@ def calendar_columns(
     range_bound_neighbours: bool = True,
     range_bound_seasons: bool = True,
     keys: Sequence[str] = (),
+    year_span: Optional[tuple[int, int]] = None,
 ) -> DataFrame:
     """The 59 calendar columns for the ``cal_date`` rows of ``days``, in table order.
 
@@ -88,7 +89,9 @@ def calendar_columns(
     true business days instead of the weekday neighbours within the month.  With
     ``range_bound_neighbours`` neighbours outside [start, end] are NULL; with
     ``range_bound_seasons`` a season needs 1 January of its year on or after
-    ``start``.  ``keys`` are columns of ``days`` kept in front.
+    ``start``.  ``keys`` are columns of ``days`` kept in front.  ``year_span``
+    (first, last) bounds the years of ``days`` when known, which keeps the
+    per-year holiday table used for nearest business days small.
     """
     d = F.col("cal_date")
     clock = lit_or_col(as_of).cast("timestamp_ntz")
@@ -105,18 +108,28 @@ def calendar_columns(
     df = A.with_fiscal_periods(df, d)
     df = with_holidays(df, d, rules, corrected)
 
-    if isinstance(nearest, bool):
-        df = with_adjacent_business_days(df, d, corrected=nearest, rules=rules)
+    if nearest is False:
+        df = with_adjacent_business_days(df, d, corrected=False, rules=rules)
     else:
-        table = closing_days_by_year(days.sparkSession, rules, True)
-        df = with_adjacent_business_days(df, d, corrected=True, rules=rules, table=table)
-        use = F.coalesce(nearest, F.lit(False))
-        df = df.withColumns(
-            {
-                "prev_business_day": F.when(use, F.col("prev_business_day")).otherwise(prev_weekday_in_month(d)),
-                "next_business_day": F.when(use, F.col("next_business_day")).otherwise(next_weekday_in_month(d)),
-            }
-        )
+        # Nearest business days are computed on the bare day list in a plan of
+        # their own and joined back by key, with the date columns as the
+        # broadcast side (one row per day, so bounded by the calendar's size).
+        # Keeping the two halves in separate stages keeps each stage's generated
+        # code within the JVM's method size limit.
+        first_year, last_year = year_span if year_span else (1, 9999)
+        table = closing_days_by_year(days.sparkSession, rules, True, max(1, first_year - 1), min(9999, last_year + 1))
+        key_cols = [*keys, "cal_date"]
+        nearest_days = with_adjacent_business_days(
+            days.select(*key_cols), "cal_date", corrected=True, rules=rules, table=table
+        ).withColumnsRenamed({"prev_business_day": "__prev", "next_business_day": "__next"})
+        df = nearest_days.join(F.broadcast(df), key_cols)
+        if isinstance(nearest, bool):
+            prev, nxt = F.col("__prev"), F.col("__next")
+        else:
+            use = F.coalesce(nearest, F.lit(False))
+            prev = F.when(use, F.col("__prev")).otherwise(prev_weekday_in_month(d))
+            nxt = F.when(use, F.col("__next")).otherwise(next_weekday_in_month(d))
+        df = df.withColumns({"prev_business_day": prev, "next_business_day": nxt}).drop("__prev", "__next")
     if range_bound_neighbours:
         df = clamp_neighbours(df, start, end)
 
@@ -158,6 +171,7 @@ def build_calendar(
         rules=rules,
         range_bound_neighbours=not corrected,
         range_bound_seasons=not corrected,
+        year_span=(s.year, e.year),
     )
 
 

@@ -56,6 +56,9 @@ def calendar_from_requests(requests: DataFrame) -> DataFrame:
         "request_id", "start_date", "end_date", "as_of", F.coalesce("corrected", F.lit(False)).alias("corrected")
     )
     days = explode_ranges(valid, "start_date", "end_date")
+    # One small aggregate over the valid requests bounds the years to cover.
+    span = valid.agg(F.min("start_date").alias("s"), F.max("end_date").alias("e")).first()
+    year_span = (span["s"].year, span["e"].year) if span["s"] is not None else None
     return calendar_columns(
         days,
         F.col("as_of"),
@@ -66,6 +69,7 @@ def calendar_from_requests(requests: DataFrame) -> DataFrame:
         range_bound_neighbours=True,
         range_bound_seasons=True,
         keys=["request_id"],
+        year_span=year_span,
     )
 
 
