@@ -159,6 +159,23 @@ def _month_day_is(d: Column, month: Column, day: Column) -> Column:
     return (F.month(d) == month) & (F.dayofmonth(d) == day)
 
 
+def _next_day_is(d: Column, month: Column, day: Column) -> Column:
+    """Month and day of the day after ``d`` equal (month, day); no date arithmetic, so 9999-12-31 works."""
+    month_end = F.dayofmonth(d) == F.dayofmonth(F.last_day(d))
+    next_month = F.when(month_end, F.pmod(F.month(d), F.lit(12)) + 1).otherwise(F.month(d))
+    next_dom = F.when(month_end, F.lit(1)).otherwise(F.dayofmonth(d) + 1)
+    return (next_month == month) & (next_dom == day)
+
+
+def _prev_day_is(d: Column, month: Column, day: Column) -> Column:
+    """Month and day of the day before ``d`` equal (month, day); works for 0001-01-01 too."""
+    first = F.dayofmonth(d) == 1
+    prev_month = F.when(first, F.pmod(F.month(d) - 2, F.lit(12)) + 1).otherwise(F.month(d))
+    prev_len = F.when(F.month(d) == 1, F.lit(31)).otherwise(F.dayofmonth(F.last_day(F.add_months(F.trunc(d, "month"), -1))))
+    prev_dom = F.when(first, prev_len).otherwise(F.dayofmonth(d) - 1)
+    return (prev_month == month) & (prev_dom == day)
+
+
 def kind_matches(
     d: Column,
     kind: ColumnOrValue,
@@ -183,8 +200,8 @@ def kind_matches(
         last_same_day = F.when(lit_or_col(corrected), F.lit(6)).otherwise(F.lit(5))
         return (
             (dow.between(F.lit(2), last_same_day) & fixed())
-            | ((dow == 6) & _month_day_is(shift_days(d, 1), m, k))
-            | ((dow == 2) & _month_day_is(shift_days(d, -1), m, k))
+            | ((dow == 6) & _next_day_is(d, m, k))
+            | ((dow == 2) & _prev_day_is(d, m, k))
         )
 
     def same_weekday() -> Column:

@@ -32,7 +32,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
-from kalends.functions.holidays import DEFAULT_RULES, HolidayRule, occurrence_date, rules_frame, year_allowed_for
+from kalends.functions.holidays import (
+    DEFAULT_RULES,
+    HolidayRule,
+    holiday_flags,
+    occurrence_date,
+    rules_frame,
+    year_allowed_for,
+)
 
 DateCol = Union[str, Column]
 
@@ -120,13 +127,19 @@ def closing_days_by_year(
             F.col("rule_year"), F.col("kind"), F.col("rule_month"), F.col("rule_day"), F.col("rule_weekday"),
             F.col("rule_nth"), F.col("day_from"), F.col("day_to"), corrected,
         )
+        occurrences = rule_years.select(occ.alias("d"), "first_year", "year_step").where(
+            F.col("d").isNotNull()
+            & year_allowed_for(F.col("d"), F.col("first_year"), F.col("year_step"))
+            & D.is_weekday(F.col("d"))
+        ).select("d")
+        # Days whose rule-year lies outside 1-9999 (an observed 1 January of year
+        # 10000 falls on 9999-12-31) are found by testing the edge days directly.
+        edges = spark.createDataFrame(
+            [(dt.date(1, 1, k),) for k in range(1, 4)] + [(dt.date(9999, 12, k),) for k in range(29, 32)], "d date"
+        ).where(F.year("d").between(first_year, last_year))
+        edge_closed = edges.where(D.is_weekday(F.col("d")) & holiday_flags(F.col("d"), closing, corrected)["closes_business"])
         days = (
-            rule_years.select(occ.alias("d"), "first_year", "year_step")
-            .where(
-                F.col("d").isNotNull()
-                & year_allowed_for(F.col("d"), F.col("first_year"), F.col("year_step"))
-                & D.is_weekday(F.col("d"))
-            )
+            occurrences.unionByName(edge_closed)
             .groupBy(F.year("d").alias("year"))
             .agg(F.array_sort(F.collect_set("d")).alias("closed"))
         )

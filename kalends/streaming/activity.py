@@ -109,25 +109,19 @@ def _start_upserts(agg: DataFrame, sink: str, checkpoint: str, available_now: bo
 def start_dedup_events(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                        interval: Optional[str] = None) -> StreamingQuery:
     """One row per event with its first arrival time and number of deliveries (keys: event_id)."""
+    first = F.min_by(F.struct("device_id", "site_code", "event_ts", "event_kind", "reading"), F.col("received_ts"))
     agg = events.groupBy("event_id").agg(
-        F.first("device_id").alias("device_id"),
-        F.first("site_code").alias("site_code"),
-        F.first("event_ts").alias("event_ts"),
-        F.first("event_kind").alias("event_kind"),
-        F.first("reading").alias("reading"),
-        F.min("received_ts").alias("first_received_ts"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
+        first.alias("e"), F.min("received_ts").alias("first_received_ts"), F.count(F.lit(1)).alias("deliveries")
+    ).select("event_id", "e.*", "first_received_ts", "deliveries")
     return _start_upserts(agg, sink, checkpoint, available_now, interval)
 
 
 def start_late_events(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                       interval: Optional[str] = None) -> StreamingQuery:
     """First arrival per event (keys: event_id); the delay filter is applied when reading."""
-    agg = events.groupBy("event_id").agg(
-        F.first("device_id").alias("device_id"),
-        F.first("event_ts").alias("event_ts"),
-        F.min("received_ts").alias("first_received_ts"),
+    first = F.min_by(F.struct("device_id", "event_ts"), F.col("received_ts"))
+    agg = events.groupBy("event_id").agg(first.alias("e"), F.min("received_ts").alias("first_received_ts")).select(
+        "event_id", "e.*", "first_received_ts"
     )
     return _start_upserts(agg, sink, checkpoint, available_now, interval)
 

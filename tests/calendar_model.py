@@ -38,11 +38,14 @@ def matches(d: dt.date, rule, corrected: bool = False) -> bool:
         return (d.month, d.day) == (rule.month, rule.day)
     if rule.kind == "observed":
         last_same = 6 if corrected else 5
+        # Month and day of the neighbouring days; past 9999-12-31 comes 1 January.
         nxt, prv = _shift(d, 1), _shift(d, -1)
+        nxt_md = (nxt.month, nxt.day) if nxt else (1, 1)
+        prv_md = (prv.month, prv.day) if prv else (12, 31)
         return (
             (2 <= w <= last_same and (d.month, d.day) == (rule.month, rule.day))
-            or (w == 6 and nxt is not None and (nxt.month, nxt.day) == (rule.month, rule.day))
-            or (w == 2 and prv is not None and (prv.month, prv.day) == (rule.month, rule.day))
+            or (w == 6 and nxt_md == (rule.month, rule.day))
+            or (w == 2 and prv_md == (rule.month, rule.day))
         )
     if d.month != rule.month or w != rule.weekday:
         return False
