@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
+from kalends.operators.attach import bounded_broadcast
 from kalends.functions.holidays import (
     DEFAULT_RULES,
     HolidayRule,
@@ -236,6 +237,7 @@ def with_adjacent_business_days(
     start: D.ColumnOrValue = None,
     end: D.ColumnOrValue = None,
     table: Optional[DataFrame] = None,
+    per_distinct_date: bool = False,
 ) -> DataFrame:
     """Adds ``prev_business_day`` and ``next_business_day``.
 
@@ -243,7 +245,10 @@ def with_adjacent_business_days(
     only (holidays are not skipped).  ``corrected=True``: the nearest business day
     strictly before and after under ``rules`` (Friday observances kept), for
     every row.  ``start``/``end`` optionally bound the answers to a calendar's
-    range, as a calendar built over that range would.
+    range, as a calendar built over that range would.  ``per_distinct_date``
+    computes the corrected neighbours once per distinct date of ``df`` and joins
+    them back (broadcast when the date count allows), which is what a large fact
+    table with few distinct dates wants; it needs a batch input.
     """
     d = D.to_day(col)
     if not corrected:
@@ -252,20 +257,35 @@ def with_adjacent_business_days(
     else:
         if table is None:
             table = closing_days_by_year(df.sparkSession, rules, True)
-        tag = "adj"
-        joined = _join_year_table(df, d, table, tag)
-        out = _drop_tag(
-            joined.withColumns(
-                {
-                    "prev_business_day": F.when(d.isNotNull(), _nearest(d, tag, after=False)),
-                    "next_business_day": F.when(d.isNotNull(), _nearest(d, tag, after=True)),
-                }
-            ),
-            tag,
-        )
+        out = _nearest_by_distinct_date(df, d, table) if per_distinct_date else _with_nearest(df, d, table)
     return clamp_neighbours(out, start, end)
 
 
+def _with_nearest(df: DataFrame, d: Column, table: DataFrame) -> DataFrame:
+    tag = "adj"
+    joined = _join_year_table(df, d, table, tag)
+    return _drop_tag(
+        joined.withColumns(
+            {
+                "prev_business_day": F.when(d.isNotNull(), _nearest(d, tag, after=False)),
+                "next_business_day": F.when(d.isNotNull(), _nearest(d, tag, after=True)),
+            }
+        ),
+        tag,
+    )
+
+
+def _nearest_by_distinct_date(df: DataFrame, d: Column, table: DataFrame) -> DataFrame:
+    dates = df.select(d.alias("__nb_day")).where(F.col("__nb_day").isNotNull()).distinct()
+    near = _with_nearest(dates, F.col("__nb_day"), table).withColumnsRenamed(
+        {"prev_business_day": "__nb_prev", "next_business_day": "__nb_next"}
+    )
+    joined = df.join(bounded_broadcast(near), d == F.col("__nb_day"), "left")
+    return joined.withColumnsRenamed({"__nb_prev": "prev_business_day", "__nb_next": "next_business_day"}).drop(
+        "__nb_day"
+    )
+
+
 def clamp_neighbours(df: DataFrame, start: D.ColumnOrValue, end: D.ColumnOrValue) -> DataFrame:
     """NULLs neighbours that fall outside [start, end] (either bound optional)."""
     if start is None and end is None:

@@ -111,18 +111,24 @@ def calendar_columns(
     if nearest is False:
         df = with_adjacent_business_days(df, d, corrected=False, rules=rules)
     else:
-        # Nearest business days are computed on the bare day list in a plan of
-        # their own and joined back by key, with the date columns as the
-        # broadcast side (one row per day, so bounded by the calendar's size).
-        # Keeping the two halves in separate stages keeps each stage's generated
-        # code within the JVM's method size limit.
+        # Nearest business days depend on the date alone.  With several
+        # calendars side by side (``keys``) they are computed once per distinct
+        # date and broadcast back by date; for a single range the date columns
+        # (one row per day) are the broadcast side instead, which also keeps the
+        # two halves in separate code-generation stages.  Both sides are bounded
+        # by the days of the calendar.
         first_year, last_year = year_span if year_span else (1, 9999)
         table = closing_days_by_year(days.sparkSession, rules, True, max(1, first_year - 1), min(9999, last_year + 1))
-        key_cols = [*keys, "cal_date"]
-        nearest_days = with_adjacent_business_days(
-            days.select(*key_cols), "cal_date", corrected=True, rules=rules, table=table
-        ).withColumnsRenamed({"prev_business_day": "__prev", "next_business_day": "__next"})
-        df = nearest_days.join(F.broadcast(df), key_cols)
+        if keys:
+            nearest_days = with_adjacent_business_days(
+                days.select("cal_date").distinct(), "cal_date", corrected=True, rules=rules, table=table
+            ).withColumnsRenamed({"prev_business_day": "__prev", "next_business_day": "__next", "cal_date": "__day"})
+            df = df.join(F.broadcast(nearest_days), d == F.col("__day"), "left").drop("__day")
+        else:
+            nearest_days = with_adjacent_business_days(
+                days.select("cal_date"), "cal_date", corrected=True, rules=rules, table=table
+            ).withColumnsRenamed({"prev_business_day": "__prev", "next_business_day": "__next"})
+            df = nearest_days.join(F.broadcast(df), "cal_date")
         if isinstance(nearest, bool):
             prev, nxt = F.col("__prev"), F.col("__next")
         else:

@@ -262,7 +262,7 @@ def with_adjacent_business_days(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def adjacent_business_days_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _on_ledger(spark, tables_dir, lambda df: adjacent_days(df, "posting_date", corrected=True),
+    return _on_ledger(spark, tables_dir, lambda df: adjacent_days(df, "posting_date", corrected=True, per_distinct_date=True),
                       ["prev_business_day", "next_business_day"])
 
 
