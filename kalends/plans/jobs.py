@@ -467,22 +467,22 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_upserts(spark, sink, ["event_id"])
 
 
+def _first_deliveries(spark, tables_dir, job):
+    sink, ck = _stream_run(spark, job)
+    S.start_dedup_events(read_stream(spark, tables_dir, "activity_stream"), sink, ck).awaitTermination()
+    return read_upserts(spark, sink, ["event_id"])
+
+
 def stream_site_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink, ck = _stream_run(spark, "stream_site_daily_activity")
-    S.start_site_daily_activity(read_stream(spark, tables_dir, "activity_stream"), sink, ck).awaitTermination()
-    return S.site_daily_activity_view(read_upserts(spark, sink, ["site_norm", "event_date", "kind_norm"]))
+    return S.site_daily_activity_view(_first_deliveries(spark, tables_dir, "stream_site_daily_activity"))
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink, ck = _stream_run(spark, "stream_late_events")
-    S.start_late_events(read_stream(spark, tables_dir, "activity_stream"), sink, ck).awaitTermination()
-    return S.late_events_view(read_upserts(spark, sink, ["event_id"]))
+    return S.late_events_view(_first_deliveries(spark, tables_dir, "stream_late_events"))
 
 
 def off_day_badge_ins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink, ck = _stream_run(spark, "off_day_badge_ins")
-    S.start_off_day_badge_ins(read_stream(spark, tables_dir, "activity_stream"), sink, ck).awaitTermination()
-    return S.off_day_badge_ins_view(read_upserts(spark, sink, ["site_norm", "event_date", "device_id"]))
+    return S.off_day_badge_ins_view(_first_deliveries(spark, tables_dir, "off_day_badge_ins"))
 
 
 def stream_windowed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

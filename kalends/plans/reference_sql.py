@@ -288,6 +288,49 @@ counts AS (
 SELECT CAST(row_number() OVER (ORDER BY off_day_events DESC, device_id) AS INTEGER) AS rank, device_id, off_day_events
 FROM counts ORDER BY off_day_events DESC, device_id LIMIT 10"""
 
+_FIRST_DELIVERY = """first AS (
+  SELECT DISTINCT ON (event_id) event_id, device_id, site_code, event_ts, event_kind, reading,
+    received_ts AS first_received_ts
+  FROM activity_stream ORDER BY event_id, received_ts
+)"""
+
+
+def _event_days(where: str = "") -> str:
+    return f"""event_days AS (
+  SELECT DISTINCT CAST(event_ts AS DATE) AS d FROM first
+  WHERE CAST(event_ts AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2100-12-31' {where}
+)"""
+
+
+_SITE = "upper(replace(trim(site_code, ' \t\n\r'), '_', '-'))"
+
+STREAM_SITE_DAILY_ACTIVITY = f"""WITH {_FIRST_DELIVERY},
+{_event_days()},
+{_flags("event_days")}
+SELECT {_SITE} AS site_norm, CAST(e.event_ts AS DATE) AS event_date, lower(e.event_kind) AS kind_norm,
+  count(*) AS events, avg(CASE WHEN NOT isnan(e.reading) THEN e.reading END) AS avg_reading,
+  any_value(f.is_business_day) AS is_business_day
+FROM first e LEFT JOIN flags f ON f.d = CAST(e.event_ts AS DATE)
+GROUP BY ALL"""
+
+STREAM_LATE_EVENTS = f"""WITH {_FIRST_DELIVERY},
+{_event_days()},
+{_flags("event_days")}
+SELECT e.event_id, e.device_id, e.event_ts,
+  CAST(floor(epoch_us(e.first_received_ts - e.event_ts) / 1000000) AS BIGINT) AS delay_seconds,
+  f.is_business_day
+FROM first e LEFT JOIN flags f ON f.d = CAST(e.event_ts AS DATE)
+WHERE epoch_us(e.first_received_ts - e.event_ts) > 3600000000"""
+
+OFF_DAY_BADGE_INS = f"""WITH {_FIRST_DELIVERY},
+{_event_days()},
+{_flags("event_days")}
+SELECT {_SITE} AS site_norm, CAST(e.event_ts AS DATE) AS event_date, any_value(f.holiday_name) AS holiday_name,
+  count(*) AS badge_ins, count(DISTINCT e.device_id) AS distinct_devices
+FROM first e JOIN flags f ON f.d = CAST(e.event_ts AS DATE)
+WHERE lower(e.event_kind) = 'badge_in' AND NOT f.is_business_day
+GROUP BY ALL"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "revenue_by_day_type": REVENUE_BY_DAY_TYPE,
@@ -321,4 +364,7 @@ BY_QUERY = {
     "stream_dedup_events": STREAM_DEDUP_EVENTS,
     "stream_ledger_daily_totals": STREAM_LEDGER_DAILY_TOTALS,
     "top_devices_off_days": TOP_DEVICES_OFF_DAYS,
+    "stream_site_daily_activity": STREAM_SITE_DAILY_ACTIVITY,
+    "stream_late_events": STREAM_LATE_EVENTS,
+    "off_day_badge_ins": OFF_DAY_BADGE_INS,
 }

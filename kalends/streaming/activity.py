@@ -5,9 +5,12 @@ folder and writes a sink that survives restarts without lost or doubled output:
 appends go to a file sink (exactly once by its commit log), updates of
 aggregates go to an upsert log (:mod:`kalends.streaming.sinks`).
 
-Repeated deliveries are removed by ``dropDuplicates`` on the event key.  No
-watermark bounds that state: the sources promise nothing about how late a
-repeat may come, and results must count each event exactly once.  The state
+Repeated deliveries are merged by one stateful aggregation keyed by the event
+(:func:`start_dedup_events`), which keeps each event's first delivery and its
+delivery count; the site, lateness and badge-in reports are views over that
+upserted per-event table.  No watermark bounds that state: the sources promise
+nothing about how late a repeat may come, and results must count each event
+exactly once.  The state
 store is partitioned by key over the shuffle partitions (use the RocksDB
 provider for large state).  Calendar attributes are either a stream-static
 broadcast join with a prebuilt calendar or pure expressions.
@@ -116,45 +119,6 @@ def start_dedup_events(events: DataFrame, sink: str, checkpoint: str, available_
     return _start_upserts(agg, sink, checkpoint, available_now, interval)
 
 
-def start_late_events(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                      interval: Optional[str] = None) -> StreamingQuery:
-    """First arrival per event (keys: event_id); the delay filter is applied when reading."""
-    first = F.min_by(F.struct("device_id", "event_ts"), F.col("received_ts"))
-    agg = events.groupBy("event_id").agg(first.alias("e"), F.min("received_ts").alias("first_received_ts")).select(
-        "event_id", "e.*", "first_received_ts"
-    )
-    return _start_upserts(agg, sink, checkpoint, available_now, interval)
-
-
-def start_site_daily_activity(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                              interval: Optional[str] = None) -> StreamingQuery:
-    """Distinct events and reading sums per site, event day and kind (keys: site_norm, event_date, kind_norm)."""
-    rows = events.dropDuplicates(["event_id"]).select(
-        site_norm().alias("site_norm"),
-        F.to_date("event_ts").alias("event_date"),
-        F.lower("event_kind").alias("kind_norm"),
-        finite_reading().alias("r"),
-    )
-    agg = rows.groupBy("site_norm", "event_date", "kind_norm").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("r").alias("reading_sum"), F.count("r").alias("reading_count")
-    )
-    return _start_upserts(agg, sink, checkpoint, available_now, interval)
-
-
-def start_off_day_badge_ins(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                            interval: Optional[str] = None) -> StreamingQuery:
-    """Badge-ins per site, off day and device (keys: site_norm, event_date, device_id)."""
-    d = F.to_date("event_ts")
-    rows = (
-        events.dropDuplicates(["event_id"])
-        .where(F.lower("event_kind") == "badge_in")
-        .where(default_business_day(d) == F.lit(False))
-        .select(site_norm().alias("site_norm"), d.alias("event_date"), "device_id")
-    )
-    agg = rows.groupBy("site_norm", "event_date", "device_id").agg(F.count(F.lit(1)).alias("badge_ins"))
-    return _start_upserts(agg, sink, checkpoint, available_now, interval)
-
-
 def start_ledger_daily_totals(ledger: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                               interval: Optional[str] = None) -> StreamingQuery:
     """Distinct entries and exact amount per posting day (keys: posting_date)."""
@@ -165,18 +129,29 @@ def start_ledger_daily_totals(ledger: DataFrame, sink: str, checkpoint: str, ava
 
 # ---------------------------------------------------------------- reading the sinks
 
-def site_daily_activity_view(upserts: DataFrame) -> DataFrame:
-    return upserts.select(
-        "site_norm", "event_date", "kind_norm", "events",
-        F.when(F.col("reading_count") > 0, F.col("reading_sum") / F.col("reading_count")).alias("avg_reading"),
-        default_business_day(F.col("event_date")).alias("is_business_day"),
+def site_daily_activity_view(events: DataFrame) -> DataFrame:
+    """Distinct events and mean finite reading per site, event day and kind, with the day's business flag.
+
+    ``events`` is the per-event table of :func:`start_dedup_events` (one row per
+    event, attributes of its first delivery).
+    """
+    rows = events.select(
+        site_norm().alias("site_norm"),
+        F.to_date("event_ts").alias("event_date"),
+        F.lower("event_kind").alias("kind_norm"),
+        finite_reading().alias("r"),
     )
+    agg = rows.groupBy("site_norm", "event_date", "kind_norm").agg(
+        F.count(F.lit(1)).alias("events"), F.avg("r").alias("avg_reading")
+    )
+    return agg.withColumn("is_business_day", default_business_day(F.col("event_date")))
 
 
-def late_events_view(upserts: DataFrame, min_delay_seconds: int = 3600) -> DataFrame:
+def late_events_view(events: DataFrame, min_delay_seconds: int = 3600) -> DataFrame:
+    """Events whose first delivery came more than ``min_delay_seconds`` after they happened."""
     delay = F.timestamp_diff("SECOND", F.col("event_ts"), F.col("first_received_ts"))
     return (
-        upserts.withColumn("delay_seconds", delay.cast("long"))
+        events.withColumn("delay_seconds", delay.cast("long"))
         .where(F.col("delay_seconds") > min_delay_seconds)
         .select(
             "event_id", "device_id", "event_ts", "delay_seconds",
@@ -185,9 +160,14 @@ def late_events_view(upserts: DataFrame, min_delay_seconds: int = 3600) -> DataF
     )
 
 
-def off_day_badge_ins_view(upserts: DataFrame) -> DataFrame:
-    per_day = upserts.groupBy("site_norm", "event_date").agg(
-        F.sum("badge_ins").alias("badge_ins"), F.count("device_id").alias("distinct_devices")
+def off_day_badge_ins_view(events: DataFrame) -> DataFrame:
+    """Badge-ins and distinct devices per site on days that are not business days."""
+    d = F.to_date("event_ts")
+    rows = events.where((F.lower("event_kind") == "badge_in") & (default_business_day(d) == F.lit(False))).select(
+        site_norm().alias("site_norm"), d.alias("event_date"), "device_id"
+    )
+    per_day = rows.groupBy("site_norm", "event_date").agg(
+        F.count(F.lit(1)).alias("badge_ins"), F.count_distinct("device_id").alias("distinct_devices")
     )
     return per_day.select(
         "site_norm", "event_date", default_holiday_name(F.col("event_date")).alias("holiday_name"),
