@@ -24,6 +24,7 @@ from kalends.operators.business_days import closing_days_by_year, with_business_
 from kalends.operators.holidays import with_holidays
 from kalends.operators.seasons import in_holiday_season
 from kalends.sources.spine import DEFAULT_END, DEFAULT_START, date_spine
+from kalends.sources.store import read_if_exists
 
 FACT_COLUMNS = [
     "entry_id", "account_id", "posting_date", "date_key", "cal_year", "cal_month", "amount", "currency", "memo",
@@ -84,31 +85,27 @@ def load_ledger_facts(spark: SparkSession, ledger: DataFrame, target: str, quara
     Undatable rows are appended to ``quarantine_target`` with their reason.  Fact
     rows are partitioned by cal_year and cal_month.  Entries already stored are
     skipped (copies are identical, so insert-if-absent is the upsert); a rerun,
-    or a load overlapping an earlier one, leaves one row per entry_id.  Returns
-    the stored table.
+    or a load overlapping an earlier one, leaves one row per entry_id.  Appends
+    are committed per task by Spark's file commit protocol, so a load that dies
+    half-way is completed by running it again.  Returns the stored table.
     """
     facts = ledger_facts(ledger)
-    existing = _read_if_exists(spark, target)
+    existing = read_if_exists(spark, target)
     if existing is not None:
-        facts = facts.join(existing.select("entry_id"), "entry_id", "left_anti")
+        # Copies are identical, so an entry's partition is the same in the stored
+        # table; joining on the partition columns too lets Spark skip stored
+        # partitions that the new rows do not touch.
+        keys = ["cal_year", "cal_month", "entry_id"]
+        facts = facts.join(existing.select(*keys), keys, "left_anti")
     facts.write.mode("append").partitionBy("cal_year", "cal_month").parquet(target)
     bad = quarantine(ledger)
-    stored_bad = _read_if_exists(spark, quarantine_target)
+    stored_bad = read_if_exists(spark, quarantine_target)
     if stored_bad is not None:
         bad = bad.join(stored_bad.select("entry_id").distinct(), "entry_id", "left_anti")
     bad.write.mode("append").parquet(quarantine_target)
     return spark.read.parquet(target).select(*FACT_COLUMNS)
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> Optional[DataFrame]:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a missing folder is the only expected failure
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def ledger_by_fiscal_period(ledger: DataFrame) -> DataFrame:
     """Entries and exact amount per fiscal year, fiscal quarter, currency and source system."""
     entries = clean_entries(ledger, ["amount", "currency", "source_system"])
