@@ -60,7 +60,7 @@ class HolidayRule:
 
 
 # The fifteen default US holiday rules, in the order they are applied (priority 1-15).
-# Names are spelled exactly as published in the calendar.
+# Names are spelled exactly as the calendar shows them.
 DEFAULT_RULES: tuple[HolidayRule, ...] = (
     HolidayRule(1, "New Year's Day", "observed", 1, day=1, closes_business=True, is_company_holiday=True),
     HolidayRule(2, "Martin Luther King, Jr. Day", "nth", 1, weekday=2, nth=3, first_year=1983, closes_business=True),

@@ -73,7 +73,7 @@ def with_period_labels(
     """``CY 2024``, ``January``, ``Jan``, ``Jan-2024``, ``Q1`` and the year-quarter label.
 
     By default the year-quarter label is that of the clock ``as_of`` on every row,
-    which is what the published calendar does; ``corrected=True`` takes it from
+    which is the standard calendar's default; ``corrected=True`` takes it from
     the row's own date instead.
     """
     d = _day(col)

@@ -2,7 +2,7 @@
 
 Two definitions of neighbouring business days exist:
 
-* **Default** (as published in the calendar): the weekday just before or after
+* **Default** (the standard calendar's definition): the weekday just before or after
   the day *within the same calendar month*, holidays not skipped, NULL on
   weekends.  This has a closed form, so it is a pure projection.
 * **Corrected**: the nearest true business day strictly before or after, for

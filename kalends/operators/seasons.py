@@ -5,7 +5,7 @@ The season of year Y runs from the fourth Thursday of November of Y through
 ``year(d - 1)``, so membership is a closed-form test and the range join of
 days against season intervals becomes a projection.
 
-Default mode keeps the published calendar's rule that a season exists only when
+Default mode keeps the standard calendar's rule that a season exists only when
 1 January of its year lies in the calendar (on or after ``start``), so
 2000-01-01 is not in season in a calendar starting that day.  ``corrected=True``
 drops that dependence on the range.

@@ -159,7 +159,7 @@ def build_calendar(
 ) -> DataFrame:
     """The calendar dimension for ``start``..``end``: one row per day, 59 columns.
 
-    Default mode reproduces the published calendar, including its documented
+    Default mode keeps the standard calendar's established behaviour, including its documented
     quirks (Friday observances lost, the clock's year-quarter label on every row,
     weekday neighbours within the month and range, range-dependent seasons).
     ``corrected=True`` gives the intended values instead.  ``as_of`` pins the

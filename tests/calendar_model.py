@@ -1,4 +1,4 @@
-"""A plain-Python model of the calendar, day by day, used as the brute-force reference in tests.
+"""A plain-Python model of the calendar, day by day, used as the brute-force check in tests.
 
 It walks dates one at a time with ``datetime`` and knows nothing of Spark, so
 agreement with the Spark expressions is evidence for both.
