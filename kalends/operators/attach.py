@@ -24,9 +24,16 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, rows: Optional[int] = None, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count (given, or counted) is at most ``limit``."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
+    """``broadcast(df)`` when its row count (given, or counted) is at most ``limit``.
+
+    When the count is not given the table is cached before counting, so the
+    join that follows reuses the counted rows instead of computing them again
+    (lost cache blocks are recomputed from lineage).
+    """
+    if rows is None:
+        df = df.cache()
+        rows = df.count()
+    return F.broadcast(df) if rows <= limit else df
 
 
 def attach_calendar(
