@@ -100,12 +100,33 @@ def next_weekday_in_month(d: Column) -> Column:
 
 # ---------------------------------------------------------------- per-year closing-holiday table
 
+_YEAR_TABLES: dict = {}
+
+
 def closing_days_by_year(
     spark: SparkSession,
     rules: Sequence[HolidayRule] = DEFAULT_RULES,
     corrected: bool = False,
     first_year: int = 1,
     last_year: int = 9999,
+) -> DataFrame:
+    """One row per calendar year with the weekdays closed by ``rules`` (cached per application).
+
+    The table depends only on its arguments, so each Spark application builds
+    it once and keeps it cached; it never exceeds 9,999 rows.
+    """
+    key = (spark.sparkContext.applicationId, tuple(rules), bool(corrected), first_year, last_year)
+    if key not in _YEAR_TABLES:
+        _YEAR_TABLES[key] = _build_closing_days_by_year(spark, rules, corrected, first_year, last_year).cache()
+    return _YEAR_TABLES[key]
+
+
+def _build_closing_days_by_year(
+    spark: SparkSession,
+    rules: Sequence[HolidayRule],
+    corrected: bool,
+    first_year: int,
+    last_year: int,
 ) -> DataFrame:
     """One row per calendar year with the weekdays closed by ``rules``.
 

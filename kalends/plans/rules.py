@@ -224,7 +224,11 @@ def business_days_by_code(
     d = F.col("cal_date")
     flags = holiday_flags(d, default_rules)
     weekday = D.is_weekday(d)
-    joined = days.join(own, ["calendar_code", "cal_date"], "left").join(closed, ["calendar_code", "cal_date"], "left")
+    # Own-rule days are bounded by rules x years and closed days by codes x days,
+    # both small next to the day table, so they are broadcast.
+    joined = days.join(F.broadcast(own), ["calendar_code", "cal_date"], "left").join(
+        F.broadcast(closed), ["calendar_code", "cal_date"], "left"
+    )
     is_closed = F.coalesce("closed", F.lit(False))
     own_hit = F.col("own_closes").isNotNull()
     return joined.select(
@@ -255,8 +259,9 @@ def with_business_day_sequence(days: DataFrame) -> DataFrame:
     totals = dated.groupBy("calendar_code", "__y").agg(F.sum(F.col("is_business_day").cast("int")).alias("__n"))
     earlier = Window.partitionBy("calendar_code").orderBy("__y").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("calendar_code", "__y", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__base"))
+    # One offset row per code and year.
     return (
-        dated.join(offsets, ["calendar_code", "__y"])
+        dated.join(F.broadcast(offsets), ["calendar_code", "__y"])
         .withColumn("bd_seq", (F.col("__base") + F.col("__run")).cast("long"))
         .drop("__y", "__run", "__base")
     )

@@ -55,6 +55,8 @@ def shipment_sla(shipments: DataFrame, rules: DataFrame, closures: DataFrame) ->
     (no promise).
     """
     spark = shipments.sparkSession
+    # The rule and closure tables are small and used several times below.
+    rules, closures = rules.cache(), closures.cache()
     start, end = _span(shipments, rules)
     known = calendar_codes(rules, closures)
     codes = known.unionByName(spark.createDataFrame([(DEFAULT_CODE,)], "calendar_code string"))
