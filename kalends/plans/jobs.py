@@ -445,6 +445,12 @@ def ledger_business_day_by_code(spark: SparkSession, tables_dir: str) -> DataFra
     return out.select("entry_id", "posting_date", "calendar_code", "is_holiday", "is_closed", "is_business_day")
 
 
+def month_end_close_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.month_end_close_by_code(
+        _ledger(spark, tables_dir), _valid_rules(spark, tables_dir), _closure_days(spark, tables_dir)
+    )
+
+
 def shipment_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SH.shipment_sla(read_table(spark, tables_dir, "shipments"), _valid_rules(spark, tables_dir),
                            _closure_days(spark, tables_dir))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Optional, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import codes as C
@@ -23,6 +23,7 @@ from kalends.operators.attach import bounded_broadcast
 from kalends.operators.business_days import closing_days_by_year, with_business_days_between
 from kalends.operators.holidays import with_holidays
 from kalends.operators.seasons import in_holiday_season
+from kalends.plans import rules as RU
 from kalends.sources.spine import DEFAULT_END, DEFAULT_START, date_spine
 from kalends.sources.store import read_if_exists
 
@@ -295,3 +296,50 @@ def ledger_business_day_by_code(
             "is_business_day": F.when(known, F.when(matched, F.col("__bd")).otherwise(default_bd)),
         }
     ).drop("__code", "__day", "__hol", "__closed", "__bd")
+
+
+def month_end_close_by_code(
+    ledger: DataFrame,
+    rules: DataFrame,
+    closures: DataFrame,
+    last_days: int = 5,
+    start: dt.date = dt.date(2015, 1, 1),
+    end: dt.date = dt.date(2026, 12, 31),
+) -> DataFrame:
+    """Entries and amount on the last ``last_days`` business days of each month, per entity calendar.
+
+    Business days are those of the posting entity's own calendar (default rules,
+    its own rules and its closures); a code without own rules or closures uses
+    the default rules.  Entries are counted once, for posting dates in
+    [start, end].  The per-code day table (codes x days) is numbered from the
+    month end with a window per code and month, then broadcast to the entries.
+    """
+    # The rule and closure tables are small and used several times below.
+    rules, closures = rules.cache(), closures.cache()
+    known = RU.calendar_codes(rules, closures).cache()
+    spark = ledger.sparkSession
+    codes = known.unionByName(spark.createDataFrame([(RU.DEFAULT_CODE,)], "calendar_code string"))
+    # Cached first (codes x days rows), so the filter below works on a stored
+    # column instead of pushing the holiday expression through the plan.
+    days = RU.business_days_by_code(codes, rules, closures, start, end).cache().where("is_business_day")
+    month = Window.partitionBy("calendar_code", F.trunc("cal_date", "month")).orderBy(F.desc("cal_date"))
+    last = days.select(
+        F.col("calendar_code").alias("__code"),
+        F.col("cal_date").alias("__day"),
+        (F.row_number().over(month) - 1).cast("int").alias("days_to_month_end"),
+    ).where(F.col("days_to_month_end") < last_days)
+    entries = distinct_entries(
+        ledger.where(F.col("posting_date").between(D.date_lit(start), D.date_lit(end))),
+        ["posting_date", "calendar_code", "amount"],
+    ).withColumn("calendar_code", C.calendar_code("calendar_code")).where(F.col("calendar_code").isNotNull())
+    keyed = entries.join(
+        F.broadcast(known.select(F.col("calendar_code").alias("__known"))),
+        F.col("calendar_code") == F.col("__known"),
+        "left",
+    ).withColumn("__key", F.coalesce("__known", F.lit(RU.DEFAULT_CODE)))
+    dated = keyed.join(
+        bounded_broadcast(last), (F.col("__key") == F.col("__code")) & (F.col("posting_date") == F.col("__day"))
+    )
+    return dated.groupBy(
+        "calendar_code", F.trunc("posting_date", "month").alias("posting_month"), "days_to_month_end"
+    ).agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("total_amount"))

@@ -238,3 +238,47 @@ def test_stream_attach_equals_batch(spark, odd_tables, scratch):
     cols = batch.columns
     assert streamed.select(*cols).exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_month_end_close_by_code_matches_brute_force(spark, small_tables):
+    ledger = read_table(spark, small_tables, "ledger_entries")
+    rules = RU.valid_rules(RU.current_holiday_rules(read_table(spark, small_tables, "holiday_rules")))
+    closures = RU.closure_days(read_table(spark, small_tables, "closure_periods"))
+    got = {(r.calendar_code, r.posting_month, r.days_to_month_end): (r.entries, r.total_amount)
+           for r in L.month_end_close_by_code(ledger, rules, closures).collect()}
+    own, closed = {}, {}
+    for r in rules.collect():
+        own.setdefault(r.calendar_code, []).append(
+            HolidayRule(r.priority, r.holiday_name, r.kind, r.rule_month, r.rule_day, r.rule_weekday, r.rule_nth,
+                        r.day_from, r.day_to, r.first_year, r.year_step, r.closes_business, r.is_company_holiday)
+        )
+    for r in closures.where("closes_business").collect():
+        closed.setdefault(r.calendar_code, set()).add(r.cal_date)
+    known = set(own) | {r.calendar_code for r in closures.select("calendar_code").distinct().collect() if r.calendar_code}
+    memo = {}
+
+    def business(code, d):
+        if (code, d) not in memo:
+            memo[(code, d)] = is_business(d, list(DEFAULT_RULES) + own.get(code, []), False) and d not in closed.get(code, set())
+        return memo[(code, d)]
+
+    want = {}
+    seen = set()
+    for e in ledger.collect():
+        if e.entry_id in seen:
+            continue
+        seen.add(e.entry_id)
+        code = (e.calendar_code or "").strip().upper().replace("_", "-") or None
+        d = e.posting_date
+        if code is None or d is None or not (dt.date(2015, 1, 1) <= d <= dt.date(2026, 12, 31)):
+            continue
+        key = code if code in known else None
+        if not business(key, d):
+            continue
+        month_end = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+        after = sum(business(key, d + dt.timedelta(days=i)) for i in range(1, (month_end - d).days + 1))
+        if after <= 4:
+            k = (code, d.replace(day=1), after)
+            n, total = want.get(k, (0, 0))
+            want[k] = (n + 1, total + e.amount)
+    assert got == want
