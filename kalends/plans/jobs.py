@@ -46,19 +46,13 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ledger_entries")
 
 
-_CALENDARS: dict = {}
-
-
 def _default_calendar(spark: SparkSession, start=dt.date(2000, 1, 1), as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The default-rule calendar to 2100 with a pinned clock, built once per application and cached.
+    """The default-rule calendar to 2100 with a pinned clock.
 
-    It has one row per day (36,890 from 2000), so keeping it is cheap and every
-    job that attaches it reuses the same rows.
+    Left lazy on purpose: a job that attaches a few of its columns computes only
+    those, which costs less than materialising all 59.
     """
-    key = (spark.sparkContext.applicationId, start, as_of)
-    if key not in _CALENDARS:
-        _CALENDARS[key] = CAL.build_calendar(spark, start, dt.date(2100, 12, 31), as_of).cache()
-    return _CALENDARS[key]
+    return CAL.build_calendar(spark, start, dt.date(2100, 12, 31), as_of)
 
 
 def _calendar_rows(start=dt.date(2000, 1, 1), end=dt.date(2100, 12, 31)) -> int:
