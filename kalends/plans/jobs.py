@@ -27,7 +27,8 @@ from kalends.plans import reports as R
 from kalends.plans import rules as RU
 from kalends.plans import shipments as SH
 from kalends.plans.requests import calendar_from_requests as _calendar_from_requests
-from kalends.plans.requests import request_parameters, validate_calendar_requests as _validate_requests
+from kalends.plans.requests import request_parameters, request_quarantine
+from kalends.plans.requests import validate_calendar_requests as _validate_requests
 from kalends.sources.spine import date_spine as _date_spine
 from kalends.sources.store import publish_table, read_if_exists, replace_folder, run_dir, work_dir
 from kalends.sources.tables import read_stream, read_table
@@ -120,8 +121,13 @@ def extend_calendar(spark: SparkSession, table: str, new_end: str, root: Optiona
     return spark.table(table)
 
 
-def calendar_from_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _calendar_from_requests(read_table(spark, tables_dir, "calendar_requests"))
+def calendar_from_requests(spark: SparkSession, tables_dir: str, quarantine: Optional[str] = None) -> DataFrame:
+    """One calendar per valid request; rejected requests are written to ``quarantine`` with their reason."""
+    requests = read_table(spark, tables_dir, "calendar_requests")
+    request_quarantine(requests).write.mode("overwrite").parquet(
+        quarantine or f"{run_dir(spark, 'calendar_requests')}/rejected"
+    )
+    return _calendar_from_requests(requests)
 
 
 def validate_calendar_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,16 +408,26 @@ def current_holiday_rules(spark: SparkSession, tables_dir: str, target: Optional
     return spark.read.parquet(path).select(*RU.RULE_COLUMNS)
 
 
-def validate_holiday_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RU.validate_holiday_rules(RU.current_holiday_rules(_rules_log(spark, tables_dir)))
+def validate_holiday_rules(spark: SparkSession, tables_dir: str, quarantine: Optional[str] = None) -> DataFrame:
+    """Validation of the current rules; invalid rules are written to ``quarantine`` with their reason."""
+    current = RU.current_holiday_rules(_rules_log(spark, tables_dir))
+    checks = RU.validate_holiday_rules(current)
+    rejected = current.join(checks.where(~F.col("is_valid")).select("rule_id", "reason"), "rule_id")
+    rejected.write.mode("overwrite").parquet(quarantine or f"{run_dir(spark, 'holiday_rules')}/rejected")
+    return checks
 
 
 def custom_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RU.custom_holidays(_valid_rules(spark, tables_dir))
 
 
-def closure_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _closure_days(spark, tables_dir)
+def closure_days(spark: SparkSession, tables_dir: str, quarantine: Optional[str] = None) -> DataFrame:
+    """Closed days per code; backwards periods are written to ``quarantine`` with their reason."""
+    periods = read_table(spark, tables_dir, "closure_periods")
+    RU.closure_periods_checked(periods).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        quarantine or f"{run_dir(spark, 'closure_periods')}/rejected"
+    )
+    return RU.closure_days(periods)
 
 
 def _calendar_by_code(spark, tables_dir):
