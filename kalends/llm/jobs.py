@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalends.llm import byte_bpe, credentials, token_counts, url_rules
+from kalends.llm import byte_bpe, credentials, neighbours, quality, token_counts, url_rules, warc
 from kalends.llm.splitting import vocabulary_path
+from kalends.sources.store import run_dir
 
 # Sections of sites that a crawl takes or leaves.
 SITE_RULES = (
@@ -72,3 +73,29 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
         )
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return neighbours.search(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def held_out(doc_id: Column) -> Column:
+    """A third of the ids, by their checksum, whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labelled documents that aren't held out."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    voters = quality.learn(docs, read(spark, tables_dir, "labels"), "quality", ~held_out(F.col("doc_id")))
+    return docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(docs, voters).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to WARC files and lists what reading these back gives for each page."""
+    folder = run_dir(spark, "page_archives")
+    warc.write_archives(read(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
