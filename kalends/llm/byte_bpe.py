@@ -9,10 +9,11 @@ together in order.
 from __future__ import annotations
 
 import base64
-from array import array
-from typing import Iterator
+import sys
+from typing import Iterable, Iterator
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ WITH RECURSIVE step(round, word, ids) AS (
     UNION ALL
     SELECT round + 1, word, ids[:spot - 1] || [merged] || ids[spot + 2:]
     FROM step JOIN (
-        SELECT word, min(merged) AS merged, arg_min(spot, (merged, spot)) AS spot
+        SELECT word, (min(merged * 16777216::bigint + spot) >> 24)::int AS merged,
+            (min(merged * 16777216::bigint + spot) & 16777215)::int AS spot
         FROM (
             SELECT word, unnest(ids[:-2]) AS first, unnest(ids[2:]) AS second, unnest(range(1, len(ids))) AS spot
             FROM step WHERE round < {STEPS_A_QUERY}
@@ -56,14 +58,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
 
+def _lists(sizes: Iterable[int], values: np.ndarray) -> pa.Array:
+    """``values`` cut into lists of the given ``sizes``."""
+    ends = np.cumsum([0, *sizes], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
+
+
 class Codec:
     """A vocabulary in a database of its own, with the words encoded so far."""
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
-        self.byte_ids = [self.ranks[bytes([b])] for b in range(256)]
-        self.kept: dict[str, array] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        self.kept: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         ranks = self.ranks
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -87,43 +95,40 @@ class Codec:
 
     def _merge(self, words: list[str]) -> None:
         """Encodes new ``words``.  A word that is itself a token keeps that token."""
-        state = []
+        open_words, raw_words = [], []
         for word in words:
-            token = self.ranks.get(raw := word.encode("utf-8", "surrogatepass"))
+            raw = word.encode()
+            token = self.ranks.get(raw)
             if token is None:
-                state.append((word, [self.byte_ids[b] for b in raw]))
+                open_words.append(word)
+                raw_words.append(raw)
             else:
-                self.kept[word] = array("i", [token])
-        while state:
-            ids = pa.array([ids for _, ids in state], pa.list_(pa.int32()))
-            done = self._run(CONTRACT, "words", pa.table({"word": pa.array(range(len(state)), pa.int32()), "ids": ids}))
-            left = []
-            for at, ids, unfinished in zip(*(column.to_pylist() for column in done.columns)):
-                if unfinished:
-                    left.append((state[at][0], ids))
-                else:
-                    self.kept[state[at][0]] = array("i", ids)
-            state = left
+                self.kept[word] = token.to_bytes(4, sys.byteorder)
+        state = _lists(map(len, raw_words), self.byte_ids[np.frombuffer(b"".join(raw_words), np.uint8)])
+        while open_words:
+            done = self._run(CONTRACT, "words", pa.table({"word": pa.array(range(len(state)), pa.int32()), "ids": state}))
+            word, ids, unfinished = (column.combine_chunks() for column in done.columns)
+            values, ends = ids.values.to_numpy().astype(np.int32, copy=False), ids.offsets.to_pylist()
+            for at, start, end in zip(word.to_pylist(), ends, ends[1:]):
+                self.kept[open_words[at]] = values[start:end].tobytes()
+            open_words = [open_words[at] for at in word.filter(unfinished).to_pylist()]
+            state = ids.filter(unfinished)
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The token ids of each text."""
-        ids, ends = array("i"), array("i", [0])
         split = [pieces(text) for text in texts]
         part, size = [], 0
-        for word in {word for words in split for word in words} - self.kept.keys():
+        for word in set().union(*split) - self.kept.keys():
             part.append(word)
             size += len(word)
             if len(part) >= WORDS_A_QUERY or size >= BYTES_A_QUERY:
                 self._merge(part)
                 part, size = [], 0
         self._merge(part)
-        for words in split:
-            for word in words:
-                ids.extend(self.kept[word])
-            ends.append(len(ids))
+        ids = [b"".join(map(self.kept.__getitem__, words)) for words in split]
         if len(self.kept) > KEPT_WORDS:
             self.kept.clear()
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        return _lists((len(raw) // 4 for raw in ids), np.frombuffer(b"".join(ids), np.int32))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null where an id is none of the vocabulary's."""
@@ -160,7 +165,7 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            parts = [codec(path).decode(lists[at : at + 500]) for at in range(0, len(lists), 500)]
+            parts = [codec(path).decode(lists[at : at + 200]) for at in range(0, len(lists), 200)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return joined(F.coalesce(ids, F.array().cast("array<int>")))
