@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalends.llm import byte_bpe, credentials, neighbours, quality, token_counts, url_rules, warc
+from kalends.llm import benchmark_leaks, byte_bpe, credentials, near_duplicates, neighbours, quality, token_counts, url_rules, warc
 from kalends.llm.splitting import vocabulary_path
 from kalends.sources.store import run_dir
 
@@ -99,3 +99,13 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "page_archives")
     warc.write_archives(read(spark, tables_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and where it stands."""
+    return benchmark_leaks.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and the one document of it to keep."""
+    return near_duplicates.group_documents(read(spark, tables_dir, "documents"))
