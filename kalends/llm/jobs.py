@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalends.llm import benchmark_leaks, byte_bpe, credentials, near_duplicates, neighbours, quality, token_counts, url_rules, warc
+from kalends.llm import benchmark_leaks, byte_bpe, credentials, near_duplicates, neighbours, quality, surrogates, token_counts, url_rules, warc
 from kalends.llm.splitting import vocabulary_path
 from kalends.sources.store import run_dir
 
@@ -109,3 +109,8 @@ def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFr
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and the one document of it to keep."""
     return near_duplicates.group_documents(read(spark, tables_dir, "documents"))
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: str = "kalends") -> DataFrame:
+    """All documents, with personal data replaced by made-up data of the same kind."""
+    return surrogates.replace_personal_data(read(spark, tables_dir, "documents"), key)
