@@ -9,8 +9,8 @@ skipped: a pair that agrees often enough still meets under a rarer value.  This
 keeps passages that many documents quote from bringing all of these together.
 
 A large group isn't compared pair by pair.  Under each value all documents are
-first compared with three of them, and those that turn out linked are one
-component.  Then only documents of different components still have to be
+first compared with a few of them, and those that turn out linked are one
+component; this is done twice.  Then only documents of different components still have to be
 compared.  A pair is linked if it agrees in enough coordinates and its full
 shingle sets are similar enough.
 """
@@ -30,7 +30,7 @@ from kalends.sources.store import work_dir
 
 WORDS = 5
 COORDINATES, MATCHES = 48, 23
-HUBS = 3
+HUBS = (3, 8, 0)  # how many documents all under a value are compared with in each round; 0: all that is left
 
 _random = np.random.default_rng(3)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -159,12 +159,13 @@ def group_documents(docs: DataFrame, similarity: int = 75) -> DataFrame:
     sets = sets.join(classes, "doc").checkpoint()
 
     roots = postings.select("doc", F.col("doc").alias("root")).distinct().checkpoint()
-    for hubs in (HUBS, 0):
+    for turn, hubs in enumerate(HUBS):
         placed = postings.join(roots, "doc")
         if hubs:  # all against a few
-            chosen = [F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc"))["doc"] for turn in range(hubs)]
-            hub = postings.groupBy("value").agg(F.array_distinct(F.array(*chosen)).alias("hubs"))
-            pairs = postings.join(hub, "value").select(F.col("doc").alias("a"), F.explode("hubs").alias("b")).filter("a != b")
+            chosen = [F.min(F.struct(F.xxhash64("doc", F.lit(turn), F.lit(k)), "doc", "root")) for k in range(hubs)]
+            hub = placed.groupBy("value").agg(F.array_distinct(F.array(*chosen)).alias("hubs"))
+            pairs = placed.join(hub, "value").select("doc", "root", F.explode("hubs").alias("hub"))
+            pairs = pairs.filter("root != hub.root").select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"))
         else:  # all that aren't in the value's largest component against those of other components
             sizes = placed.groupBy("value", "root").count().groupBy("value").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n"))
             rest = placed.join(sizes.filter("n > 1"), "value").filter("root != largest").select("value", F.col("doc").alias("a"), F.col("root").alias("root_a"))
