@@ -175,7 +175,7 @@ def month_end_close_activity(ledger: DataFrame, last_days: int = 5) -> DataFrame
     return (
         to_end.where(F.col("days_to_month_end") < last_days)
         .groupBy(F.trunc("posting_date", "month").alias("posting_month"), "days_to_month_end")
-        .agg(F.sum("entries").alias("entries"), F.sum("total_amount").alias("total_amount"))
+        .agg(F.sum("entries").alias("entries"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"))
     )
 
 

@@ -51,8 +51,8 @@ def calendar_from_requests(requests: DataFrame) -> DataFrame:
     calendar built for that range alone.  The default holiday rules apply to
     every request.
     """
-    checks = validate_calendar_requests(requests).where("is_valid").select("request_id")
-    valid = requests.join(checks, "request_id").select(
+    usable = requests.where("start_date <= end_date AND as_of IS NOT NULL")  # a calendar needs no code
+    valid = usable.select(
         "request_id", "start_date", "end_date", "as_of", F.coalesce("corrected", F.lit(False)).alias("corrected")
     )
     days = explode_ranges(valid, "start_date", "end_date")

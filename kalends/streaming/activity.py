@@ -152,7 +152,7 @@ def late_events_view(events: DataFrame, min_delay_seconds: int = 3600) -> DataFr
     delay = F.timestamp_diff("SECOND", F.col("event_ts"), F.col("first_received_ts"))
     return (
         events.withColumn("delay_seconds", delay.cast("long"))
-        .where(F.col("delay_seconds") > min_delay_seconds)
+        .where(F.col("first_received_ts") > F.timestamp_add("SECOND", F.lit(min_delay_seconds), F.col("event_ts")))
         .select(
             "event_id", "device_id", "event_ts", "delay_seconds",
             default_business_day(F.to_date("event_ts")).alias("is_business_day"),
