@@ -9,9 +9,14 @@ skipped: a pair that agrees often enough still meets under a rarer value.  This
 keeps passages that many documents quote from bringing all of these together.
 
 A large group isn't compared pair by pair.  Under each value all documents are
-first compared with a few of them, and those that turn out linked are one
-component; this is done twice.  Then only documents of different components still have to be
-compared.  A pair is linked if it agrees in enough coordinates and its full
+first compared with the one there whose values are the most frequent, which
+is the likeliest centre of a group of copies; those that turn out linked are one
+component.  This is done again for what is outside the value's largest
+component.  Only links between different components are missing then.  Two
+documents linked so have a rare shingle in common, or else each finds most of
+its shingles among the frequent ones of other components; only such pairs are
+compared.
+A pair is linked if it agrees in enough coordinates and its full
 shingle sets are similar enough.
 """
 
@@ -30,7 +35,8 @@ from kalends.sources.store import work_dir
 
 WORDS = 5
 COORDINATES, MATCHES = 48, 23
-HUBS = (3, 8, 0)  # how many documents all under a value are compared with in each round; 0: all that is left
+CENTRES = 2  # rounds in which all documents under a value are compared with one of them
+RARE = 16  # a shingle in at most so many documents is rare: all pairs of these are looked at
 
 _random = np.random.default_rng(3)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -114,13 +120,63 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """``value``, ``doc``: each class under those of its values that can't be skipped and that others share."""
+    """``value``, ``doc``: each class under those of its values that can't be skipped and that others share.
+
+    ``weight`` says how many others share the values of the class, summed over all of them.
+    """
     value = F.shiftleft(F.col("place").cast("long"), 32) + F.col("least").cast("long") + 2**31
     values = classes.select("doc", F.posexplode("signature").alias("place", "least")).select("doc", value.alias("value"))
     shared = values.groupBy("value").count().filter("count > 1")
     own = values.join(shared, "value").groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("count", "value"))).alias("own"))
     own = own.filter(F.size("own") >= MATCHES)
-    return own.select("doc", F.explode(F.slice("own", 1, F.size("own") - MATCHES + 1)).alias("own")).select("own.value", "doc")
+    weight = F.aggregate("own", F.lit(0).cast("long"), lambda sum, x: sum + x["count"])
+    return own.select("doc", weight.alias("weight"), F.explode(F.slice("own", 1, F.size("own") - MATCHES + 1)).alias("own")).select("own.value", "doc", "weight")
+
+
+def _undecided(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` under values with several components; ``outside`` tells those outside the value's largest."""
+    order = F.struct("count", -F.col("weight"), "root")
+    parts = placed.groupBy("value", "root").agg(F.count("*").alias("count"), F.max("weight").alias("weight"))
+    several = parts.groupBy("value").agg(F.max_by("root", order).alias("largest"), F.count("*").alias("n")).filter("n > 1")
+    return placed.join(several.drop("n"), "value").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
+
+
+def _with_centres(placed: DataFrame) -> DataFrame:
+    """Pairs of each document and, under each of its values, the most central one outside the largest component."""
+    placed = _undecided(placed)
+    centre = placed.filter("outside").groupBy("value").agg(F.max(F.struct("weight", "doc", "root")).alias("centre"))
+    pairs = placed.join(centre, "value").filter("root != centre.root")
+    return pairs.select(F.col("doc").alias("a"), F.col("centre.doc").alias("b"))
+
+
+def _between_components(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """All pairs of documents of different components that can still be similar enough.
+
+    Such a pair either has a rare shingle in common, by which it is found, or only
+    frequent ones.  How many frequent shingles a document finds in other components
+    then bounds the size that its partner can have, its ``room``.
+    """
+    placed = _undecided(placed).drop("outside").checkpoint()
+    held = sets.join(placed.select("doc", "root").distinct(), "doc").select("doc", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    across = held.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("docs"))
+    held = held.join(across.filter("least != most").select("shingle", "docs"), "shingle")
+
+    members = F.array_sort(F.collect_list(F.struct("doc", "root", "size")))
+    together = held.filter(F.col("docs") <= RARE).groupBy("shingle").agg(members.alias("members")).select("members").distinct()
+    near = together.select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
+    near = near.filter("a.doc < b.doc AND a.root != b.root").filter(F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * similarity)
+
+    found = held.filter(F.col("docs") > RARE).groupBy("doc", "size").count()
+    room = F.floor(F.col("count") * (100 + similarity) / similarity + 1e-6) - F.col("size")
+    placed = placed.join(found.select("doc", "size", room.alias("room")), "doc")
+    smallest = placed.groupBy("value").agg(F.min("size").alias("smallest"))
+    placed = _undecided(placed.join(smallest, "value").filter("room >= smallest").drop("smallest")).checkpoint()
+    placed = placed.join(placed.groupBy("doc").agg(F.collect_list("value").alias("values")), "doc")
+    left, right = (placed.select("value", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "root", "size", "room", "outside", "values")]) for side in "ab")
+    fits = (F.col("size_b") <= F.col("room_a")) & (F.col("size_a") <= F.col("room_b")) & (F.col("root_a") != F.col("root_b"))
+    once = (~F.col("outside_b") | (F.col("doc_a") < F.col("doc_b"))) & (left["value"] == F.array_min(F.array_intersect("values_a", "values_b")))
+    pairs = left.filter("outside_a").join(right, (left["value"] == right["value"]) & fits & once)
+    return near.select("a.doc", "b.doc").toDF("a", "b").union(pairs.select("doc_a", "doc_b"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -159,17 +215,9 @@ def group_documents(docs: DataFrame, similarity: int = 75) -> DataFrame:
     sets = sets.join(classes, "doc").checkpoint()
 
     roots = postings.select("doc", F.col("doc").alias("root")).distinct().checkpoint()
-    for turn, hubs in enumerate(HUBS):
+    for turn in range(CENTRES + 1):
         placed = postings.join(roots, "doc")
-        if hubs:  # all against a few
-            chosen = [F.min(F.struct(F.xxhash64("doc", F.lit(turn), F.lit(k)), "doc", "root")) for k in range(hubs)]
-            hub = placed.groupBy("value").agg(F.array_distinct(F.array(*chosen)).alias("hubs"))
-            pairs = placed.join(hub, "value").select("doc", "root", F.explode("hubs").alias("hub"))
-            pairs = pairs.filter("root != hub.root").select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"))
-        else:  # all that aren't in the value's largest component against those of other components
-            sizes = placed.groupBy("value", "root").count().groupBy("value").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n"))
-            rest = placed.join(sizes.filter("n > 1"), "value").filter("root != largest").select("value", F.col("doc").alias("a"), F.col("root").alias("root_a"))
-            pairs = rest.join(placed, "value").filter("root != root_a").select("a", F.col("doc").alias("b"))
+        pairs = _with_centres(placed) if turn < CENTRES else _between_components(placed, sets, similarity)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = _linked(pairs, sets, similarity)
         of = lambda side: roots.select(F.col("doc").alias(side), F.col("root").alias(f"root_{side}"))
