@@ -235,33 +235,24 @@ def holiday_flags(d: Column, rules: Sequence[HolidayRule] = DEFAULT_RULES, corre
     ``holiday_name`` is the name of the matching rule with the highest priority
     number; ``closes_business`` is whether any matching rule closes business.
     """
-    # Priorities of the matching rules, evaluated once per row; every flag is
-    # derived from this small array instead of re-testing the rules.
-    hits = F.array_compact(F.array(*[F.when(rule_matches(d, r, corrected), F.lit(int(r.priority))) for r in rules]))
-
-    def overlap(priorities: list) -> Column:
-        if not priorities:
-            return F.lit(False)
-        return F.arrays_overlap(hits, F.array(*[F.lit(int(p)) for p in priorities]))
-
-    names: dict[int, str] = {}
-    for r in rules:
-        names.setdefault(int(r.priority), r.holiday_name)
-    if len(names) == len(rules):
-        lookup = F.create_map(*[x for p, nm in sorted(names.items()) for x in (F.lit(p), F.lit(nm))])
-        name = F.element_at(lookup, F.array_max(hits))
-    else:
-        name = None
-        for r in sorted(rules, key=lambda r: -r.priority):
-            m = F.array_contains(hits, F.lit(int(r.priority)))
-            name = F.when(m, F.lit(r.holiday_name)) if name is None else name.when(m, F.lit(r.holiday_name))
-    if not rules:
-        name = F.lit(None).cast("string")
+    # Ranks of the matching rules, evaluated once per row; every flag is derived
+    # from this small array instead of re-testing the rules.  Of rules with the
+    # same priority the first ranks highest.
+    ranked = sorted(reversed(rules), key=lambda r: r.priority)
+    hits = F.array_compact(F.array(*[F.when(rule_matches(d, r, corrected), F.lit(k)) for k, r in enumerate(ranked)]))
+
+    def overlap(attribute: str) -> Column:
+        ranks = [F.lit(k) for k, r in enumerate(ranked) if getattr(r, attribute)]
+        return F.arrays_overlap(hits, F.array(*ranks)) if ranks else F.lit(False)
+
+    name = F.lit(None).cast("string")
+    if ranked:
+        name = F.element_at(F.create_map(*[F.lit(x) for k, r in enumerate(ranked) for x in (k, r.holiday_name)]), F.array_max(hits))
     return {
         "is_holiday": F.when(F.size(hits) > 0, F.lit(True)),
-        "is_company_holiday": F.when(overlap([r.priority for r in rules if r.is_company_holiday]), F.lit(True)),
+        "is_company_holiday": F.when(overlap("is_company_holiday"), F.lit(True)),
         "holiday_name": name,
-        "closes_business": F.when(d.isNotNull(), overlap([r.priority for r in rules if r.closes_business])),
+        "closes_business": F.when(d.isNotNull(), overlap("closes_business")),
     }
 
 
@@ -284,7 +275,9 @@ def occurrence_date(
     day_to: ColumnOrValue = None,
     corrected: ColumnOrValue = False,
 ) -> Column:
-    """The day a rule flags for rule-year ``year``, or NULL when it has none.
+    """The first day a rule flags for rule-year ``year``, or NULL when it has none.
+
+    Only a window of more than a week can flag further days, each a week later.
 
     An observed rule can land in the neighbouring year (1 January on a Saturday
     is observed on 31 December before), so callers that want the holidays of a

@@ -37,10 +37,10 @@ from kalends.functions.holidays import (
     DEFAULT_RULES,
     HolidayRule,
     holiday_flags,
-    occurrence_date,
     rules_frame,
     year_allowed_for,
 )
+from kalends.operators.holidays import with_rule_days
 
 DateCol = Union[str, Column]
 
@@ -145,11 +145,7 @@ def _build_closing_days_by_year(
         rule_years = rules_frame(spark, closing).withColumn(
             "rule_year", F.explode(F.sequence(F.lit(first_year - 1), F.lit(last_year + 1)))
         )
-        occ = occurrence_date(
-            F.col("rule_year"), F.col("kind"), F.col("rule_month"), F.col("rule_day"), F.col("rule_weekday"),
-            F.col("rule_nth"), F.col("day_from"), F.col("day_to"), corrected,
-        )
-        occurrences = rule_years.select(occ.alias("d"), "first_year", "year_step").where(
+        occurrences = with_rule_days(rule_years, "rule_year", "d", corrected).where(
             F.col("d").isNotNull()
             & year_allowed_for(F.col("d"), F.col("first_year"), F.col("year_step"))
             & D.is_weekday(F.col("d"))

@@ -123,6 +123,18 @@ def with_holidays(
     )
 
 
+def with_rule_days(rule_years: DataFrame, year: str, name: str, corrected: ColumnOrValue = False) -> DataFrame:
+    """One row per row of ``rule_years`` and day ``name`` that its rule flags for rule-year ``year``."""
+    first = occurrence_date(
+        F.col(year), F.col("kind"), F.col("rule_month"), F.col("rule_day"), F.col("rule_weekday"),
+        F.col("rule_nth"), F.col("day_from"), F.col("day_to"), corrected,
+    )
+    last = F.least(F.col("day_to"), F.dayofmonth(F.last_day("__first"))).cast("int")
+    weekly = F.sequence(F.col("__first"), F.date_add("__first", last - F.dayofmonth("__first")), F.expr("INTERVAL 7 DAYS"))
+    days = F.when(F.col("kind") == "window", weekly).otherwise(F.array("__first"))
+    return rule_years.withColumn("__first", first).withColumn(name, F.explode(days)).drop("__first")
+
+
 def rule_table_holidays(
     rules: DataFrame,
     start: Union[str, dt.date],
@@ -142,19 +154,8 @@ def rule_table_holidays(
     carried = [c for c in rules.columns]
     years = F.sequence(F.lit(start_d.year - 1), F.lit(end_d.year + 1))
     per_year = rules.withColumn("__rule_year", F.explode(years))
-    occ = occurrence_date(
-        F.col("__rule_year"),
-        F.col("kind"),
-        F.col("rule_month"),
-        F.col("rule_day"),
-        F.col("rule_weekday"),
-        F.col("rule_nth"),
-        F.col("day_from"),
-        F.col("day_to"),
-        corrected,
-    )
     return (
-        per_year.withColumn("cal_date", occ)
+        with_rule_days(per_year, "__rule_year", "cal_date", corrected)
         .where(
             F.col("cal_date").between(F.lit(start_d), F.lit(end_d))
             & year_allowed_for(F.col("cal_date"), F.col("first_year"), F.col("year_step"))

@@ -98,6 +98,8 @@ def load_ledger_facts(spark: SparkSession, ledger: DataFrame, target: str, quara
         # partitions that the new rows do not touch.
         keys = ["cal_year", "cal_month", "entry_id"]
         facts = facts.join(existing.select(*keys), keys, "left_anti")
+    # Rows of a month are written together, a large month by several tasks.
+    facts = facts.hint("rebalance", "cal_year", "cal_month")
     facts.write.mode("append").partitionBy("cal_year", "cal_month").parquet(target)
     bad = quarantine(ledger)
     stored_bad = read_if_exists(spark, quarantine_target)

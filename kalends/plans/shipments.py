@@ -11,8 +11,8 @@ broadcast when small, so shipments are never shuffled.
 
 The span runs from the first shipment to a margin past the last shipment,
 delivery or closure.  After the last closure only weekends and rule holidays
-close days: any 7 consecutive days hold 5 weekdays, and a code has at most
-``R`` rule days a year, so ``7 * (P + 2R + 1)`` days past that point hold at
+close days: any 7 consecutive days hold 5 weekdays, and each of the ``R`` rules
+of a code flags at most 5 days a year, so ``7 * (P + 10R + 1)`` days past that point hold at
 least ``P`` business days for any promise up to ``P``.  The due date of every
 shipment therefore lies inside the table.
 """
@@ -31,7 +31,7 @@ from kalends.operators.attach import bounded_broadcast
 from kalends.plans.rules import DEFAULT_CODE, OPEN_CLOSURE_END, business_days_by_code, calendar_codes, with_business_day_sequence
 
 
-def _span(shipments: DataFrame, rules: DataFrame) -> tuple[dt.date, dt.date]:
+def _span(shipments: DataFrame, rules: DataFrame, closures: DataFrame) -> tuple[dt.date, dt.date]:
     s = shipments.agg(
         F.min("shipped_on").alias("first"),
         F.greatest(F.max("shipped_on"), F.max("delivered_on")).alias("last"),
@@ -40,9 +40,11 @@ def _span(shipments: DataFrame, rules: DataFrame) -> tuple[dt.date, dt.date]:
     per_code = rules.groupBy("calendar_code").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
     r = int(per_code) + len(DEFAULT_RULES)
     first = s["first"] or OPEN_CLOSURE_END
-    last = max(s["last"] or first, OPEN_CLOSURE_END)
-    margin = 7 * (max(int(s["promise"]), 0) + 2 * r + 1)
-    end = min(last + dt.timedelta(days=margin), D.MAX_DATE)
+    closed = closures.filter("closes_business").agg(F.max("cal_date")).first()[0]
+    last = max(s["last"] or first, closed or OPEN_CLOSURE_END, OPEN_CLOSURE_END)
+    # A rule flags at most five days a year, those of a window as long as a month.
+    margin = 7 * (max(int(s["promise"]), 0) + 2 * 5 * r + 1)
+    end = last + dt.timedelta(days=min(margin, (D.MAX_DATE - last).days))
     return first, end
 
 
@@ -57,7 +59,7 @@ def shipment_sla(shipments: DataFrame, rules: DataFrame, closures: DataFrame) ->
     spark = shipments.sparkSession
     # The rule and closure tables are small and used several times below.
     rules, closures = rules.cache(), closures.cache()
-    start, end = _span(shipments, rules)
+    start, end = _span(shipments, rules, closures)
     known = calendar_codes(rules, closures)
     codes = known.unionByName(spark.createDataFrame([(DEFAULT_CODE,)], "calendar_code string"))
     table = with_business_day_sequence(business_days_by_code(codes, rules, closures, start, end))
