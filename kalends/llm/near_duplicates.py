@@ -11,7 +11,6 @@ keeps passages that many documents quote from bringing all of these together.
 A large group isn't compared pair by pair.  Under each value all documents are
 first compared with the one there whose values are the most frequent, which
 is the likeliest centre of a group of copies; those that turn out linked are one
-component.  This is done again for what is outside the value's largest
 component.  Only links between different components are missing then.  Two
 documents linked so have a rare shingle in common, or else each finds most of
 its shingles among the frequent ones of other components; only such pairs are
@@ -35,7 +34,7 @@ from kalends.sources.store import work_dir
 
 WORDS = 5
 COORDINATES, MATCHES = 48, 23
-CENTRES = 2  # rounds in which all documents under a value are compared with one of them
+CENTRES = 1  # rounds in which all documents under a value are compared with one of them
 RARE = 16  # a shingle in at most so many documents is rare: all pairs of these are looked at
 
 _random = np.random.default_rng(3)
