@@ -1,7 +1,9 @@
 """Personal data in texts replaced by made-up data of the same kind, with built-in Spark functions only.
 
 E-mail and IP addresses, phone and card numbers, and names after a title are
-found by patterns.  A replacement is drawn from a keyed hash of what it stands
+found by patterns.  A name that a text has after a title is replaced wherever it
+stands in that text with a capital letter; in small letters, names such as Will
+or Brown are ordinary words.  A replacement is drawn from a keyed hash of what it stands
 for, so the same person or number has the same one in all documents, and nobody
 without the key can tell the original.  It keeps the form: a card number has its
 separators and a valid check digit, a name its script, its case and the gender
@@ -25,6 +27,7 @@ IP = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)"
 CARD = r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[.-])\d{2,4}[ .-]\d{2,4}(?:[ .-]\d{2,4})*(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
 NAME = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+WORD = r"(?<!\p{L})\p{Lu}\p{L}+"
 FOUND = f"{EMAIL}|{IP}|{CARD}|{PHONE}|{NAME}"
 SYLLABLES = {
     "latin": ("b d f g k l m n p r s t v z br dr".split(), "a e i o u".split()),
@@ -107,12 +110,22 @@ def _entities(raw: Column) -> Column:
 
 
 def _dressed(raw: Column, new: Column) -> Column:
-    """The replacements ``new`` in the form of ``raw``: its title and case, or its separators and country code."""
+    """The replacement ``new`` in the form of ``raw``, which is no name: its separators and country code."""
     country = F.regexp_extract(raw, r"^\+(\d{1,3})[ .(-]", 1)
-    refill = lambda c, i: F.when(c.rlike("[0-9]"), F.substring(F.concat(country, F.substring(new[0], F.length(country) + 1, F.lit(99))), F.length(F.regexp_replace(F.substring(raw, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)
-    upper = raw.rlike(r"^\S+ \p{Lu}{2,}( \p{Lu}{2,})?$")
-    names = F.concat_ws(" ", F.split(raw, " ")[0], F.transform(new, lambda w: F.when(upper, F.upper(w)).otherwise(F.initcap(w))))
-    return F.when(raw.contains("@") | raw.rlike(f"^{IP}$"), new[0]).when(raw.rlike(r"^\p{L}"), names).otherwise(F.array_join(F.transform(F.split(raw, ""), refill), ""))
+    refill = lambda c, i: F.when(c.rlike("[0-9]"), F.substring(F.concat(country, F.substring(new, F.length(country) + 1, F.lit(99))), F.length(F.regexp_replace(F.substring(raw, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)
+    return F.when(raw.contains("@") | raw.rlike(f"^{IP}$"), new).otherwise(F.array_join(F.transform(F.split(raw, ""), refill), ""))
+
+
+def _renamed(word: Column, names: Column) -> Column:
+    """``word`` replaced in its case if it is one of ``names``."""
+    new = names[F.lower(word)]
+    return F.when(new.isNull(), word).when(word == F.upper(word), F.upper(new)).otherwise(F.initcap(new))
+
+
+def _swapped(text: Column, pattern: str, other) -> Column:
+    """``text`` with ``other(match)`` for each match of ``pattern``."""
+    instead = F.array_append(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), other), F.lit(""))
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), instead, lambda a, b: F.concat(a, b)), "")
 
 
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -143,19 +156,28 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         likely = likely | F.col(text).contains(title)
     found = F.when(likely, F.regexp_extract_all(F.col(text), F.lit(FOUND), F.lit(0)))
     some = docs.select(F.sha2(text, 256).alias("__text"), F.explode(found).alias("raw")).distinct().checkpoint()
-    parts = some.select("raw").distinct().select("raw", F.posexplode(_entities(F.col("raw"))).alias("place", "own")).select("raw", "place", "own.*").checkpoint()
+    parts = some.select("raw").distinct().select("raw", F.explode(_entities(F.col("raw"))).alias("own")).select("raw", "own.*").checkpoint()
     drawn = draw_surrogates(parts.select("kind", "entity").distinct(), key)
-    new = (
-        parts.join(drawn, ["kind", "entity"]).groupBy("raw").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("new"))
-        .select("raw", _dressed(F.col("raw"), F.col("new.new")).alias("new"))
-    )
-    maps = some.join(new, "raw").groupBy("__text").agg(F.map_from_entries(F.collect_list(F.struct("raw", "new"))).alias("__new")).checkpoint()
+    held = some.join(parts.join(drawn, ["kind", "entity"]), "raw")
+    is_name = F.col("kind").rlike("^(fe)?male|^family")
+    # A word has one replacement in a text; one that is ever a given name there counts as such.
+    chosen = F.min_by("new", F.struct(F.col("kind").startswith("family"), "kind"))
+    names = held.filter(is_name).groupBy("__text", F.col("entity").alias("raw")).agg(chosen.alias("new")).withColumn("name", F.lit(True))
+    others = held.filter(~is_name).select("__text", "raw", _dressed(F.col("raw"), F.col("new")).alias("new"), F.lit(False).alias("name"))
+    listed = lambda name: F.map_from_entries(F.collect_list(F.when(F.col("name") == name, F.struct("raw", "new"))))
+    maps = names.unionByName(others).groupBy("__text").agg(listed(False).alias("__new"), listed(True).alias("__names")).checkpoint()
 
     columns = [c for c in docs.columns if c != "n_replaced"]
     rows = docs.select(*columns, F.coalesce(found, F.array().cast("array<string>")).alias("__found"))
     plain = rows.filter(F.size("__found") == 0).select(*columns, F.lit(0).alias("n_replaced"))
+    renamed = lambda part: _swapped(part, WORD, lambda word: _renamed(word, F.col("__names")))
+    named = F.size("__names") > 0
     between = F.split(F.col(text), FOUND, -1)
-    instead = F.array_append(F.transform("__found", lambda raw: F.col("__new")[raw]), F.lit(""))
-    replaced = F.array_join(F.zip_with(between, instead, lambda a, b: F.concat(a, b)), "")
+    # The title stays even if it is also somebody's name.
+    titled = lambda raw: F.concat(F.substring_index(raw, " ", 1), renamed(F.regexp_extract(raw, "^[^ ]+( .*)$", 1)))
+    instead = F.array_append(F.transform("__found", lambda raw: F.coalesce(F.col("__new")[raw], titled(raw))), F.lit(""))
+    replaced = F.array_join(F.zip_with(F.when(named, F.transform(between, renamed)).otherwise(between), instead, lambda a, b: F.concat(a, b)), "")
+    words = F.flatten(F.transform(between, lambda part: F.regexp_extract_all(part, F.lit(WORD), F.lit(0))))
+    mentions = F.when(named, F.size(F.filter(words, lambda word: F.map_contains_key("__names", F.lower(word))))).otherwise(0)
     held = rows.filter(F.size("__found") > 0).withColumn("__text", F.sha2(text, 256)).join(maps, "__text")
-    return plain.union(held.select(*[replaced.alias(c) if c == text else F.col(c) for c in columns], F.size("__found").alias("n_replaced")))
+    return plain.union(held.select(*[replaced.alias(c) if c == text else F.col(c) for c in columns], (F.size("__found") + mentions).alias("n_replaced")))

@@ -36,16 +36,31 @@ def test_forms_of_made_up_people(spark):
     ]
     docs = spark.createDataFrame([(k, t, 9) for k, t in enumerate(texts)], "doc_id int, text string, n_replaced int")
     got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
-    people = re.fullmatch(r"Mrs\. ([A-Z][a-z]+la) ([A-Z][a-z]+s) met Mr (\w+) and Frau (\w+); ANNA wrote to (\S+), (\S+)\.", got[0].text)
-    assert people and people[2] == people[3] == people[4] != "Berg" and people[5] == people[6]
+    people = re.fullmatch(r"Mrs\. ([A-Z][a-z]+la) ([A-Z][a-z]+s) met Mr (\w+) and Frau (\w+); ([A-Z]+) wrote to (\S+), (\S+)\.", got[0].text)
+    assert people and people[2] == people[3] == people[4] != "Berg" and people[5] == people[1].upper() and people[6] == people[7]
     numbers = re.fullmatch(r"Card (4\d{3}-\d{4}-\d{4}-\d{4}) or (\d{16}); call (\+49 \d\d \d{4} \d{4}) or (\(\d{3}\) \d{3}-\d{4}) from (24\d|25[0-4])\.\d+\.\d+\.\d+\.", got[1].text)
     assert numbers and numbers[1].replace("-", "") == numbers[2] and luhn(numbers[2]) and numbers[3] != "+49 30 1234 5678"
     assert re.fullmatch("Госпожа [А-Я][а-я]+ [А-Я][а-я]+", got[2].text) and "Иванова" not in got[2].text
     assert re.fullmatch(r"Mr\. [A-Z]+ [A-Z]+", got[3].text)
-    assert [got[k].text for k in (4, 5, 6)] == texts[4:7] and [got[k].n_replaced for k in range(8)] == [5, 5, 1, 1, 0, 0, 0, 1]
+    assert [got[k].text for k in (4, 5, 6)] == texts[4:7] and [got[k].n_replaced for k in range(8)] == [6, 5, 1, 1, 0, 0, 0, 1]
     assert surrogates.replace_personal_data(docs.limit(0), "key").collect() == []
 
 
+def test_names_are_replaced_wherever_a_text_has_them(spark):
+    # Nobody's data: made up for the test.
+    texts = [
+        "Anna's letter: Mr. Will Berg will meet Miss Anna, not Annabel. (BERG) Mrs. Anna Holm and Will Berg, a@b.co Holm",
+        "Anna Berg, to whom no title is given",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    form = r"(\w+)'s letter: Mr\. (\w+) (\w+) will meet Miss (\w+), not Annabel\. \((\w+)\) Mrs\. (\w+) (\w+) and (\w+) (\w+), \S+@\S+ (\w+)"
+    anna, will, berg, anna_2, berg_2, anna_3, holm, will_2, berg_3, holm_2 = re.fullmatch(form, got[0].text).groups()
+    assert anna == anna_2 == anna_3 and will == will_2 and berg == berg_3 == berg_2.capitalize() and berg_2.isupper() and holm == holm_2
+    assert len({anna, will, berg, holm, "Anna", "Will", "Berg", "Holm"}) == 8 and got[0].n_replaced == 9
+    assert (got[1].text, got[1].n_replaced) == (texts[1], 0)
+
+
 def test_taken_replacements_are_drawn_again(spark, monkeypatch):
     from pyspark.sql import functions as F
 
