@@ -6,7 +6,7 @@ stands in that text with a capital letter; in small letters, names such as Will
 or Brown are ordinary words.  A replacement is drawn from a keyed hash of what it stands
 for, so the same person or number has the same one in all documents, and nobody
 without the key can tell the original.  It keeps the form: a card number has its
-separators and a valid check digit, a name its script, its case and the gender
+separators and a valid check digit, a phone number its country code, a name its script, its case and the gender
 of its title.  Replacements are checked against each other and against all
 originals; one that is taken is drawn again.
 """
@@ -25,6 +25,8 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 IP = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)"
 CARD = r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# The country codes in use, none of which begins another.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[.-])\d{2,4}[ .-]\d{2,4}(?:[ .-]\d{2,4})*(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
 NAME = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 WORD = r"(?<!\p{L})\p{Lu}\p{L}+"
@@ -87,7 +89,9 @@ def _drawn(kind: Column, entity: Column, draws: Column, key: str) -> Column:
         hosts = F.regexp_replace(domain, r"\.?[^.]+\.[^.]+$", "")
         email = F.concat(_scrambled(F.split(entity, "@")[0], seed), F.lit("@"), _scrambled(hosts, F.sha2(F.concat(F.lit(key), domain), 512)), F.when(hosts != "", ".").otherwise(""), F.lit("example."), ending)
         ip = F.concat_ws(".", 240 + _number(seed, 0) % 15, *[_number(seed, i) % 254 + 1 for i in (1, 2, 3)])  # a range that nobody has
-        return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", _card(entity, seed)).when(kind == "phone", _scrambled(entity, seed)).otherwise(_name(kind, draws, seed))
+        country = F.regexp_extract(entity, f"^(?:{COUNTRY})?", 0)
+        phone = F.concat(country, _scrambled(F.substring(entity, F.length(country) + 1, F.length(entity)), seed))
+        return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", _card(entity, seed)).when(kind == "phone", phone).otherwise(_name(kind, draws, seed))
 
     return let(F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, draws), 512), made)
 
@@ -105,14 +109,14 @@ def _entities(raw: Column) -> Column:
 
     return (
         F.when(raw.contains("@"), one("email", F.lower(raw))).when(raw.rlike(f"^{IP}$"), one("ip", raw)).when(raw.rlike(r"^\p{L}"), F.transform(words, name))
-        .when(raw.rlike(f"^(?:{CARD})$"), one("card", digits)).otherwise(one("phone", digits))
+        .when(raw.rlike(f"^(?:{CARD})$"), one("card", digits)).otherwise(one("phone", F.concat(F.when(raw.startswith("+"), "+").otherwise(""), digits)))
     )
 
 
 def _dressed(raw: Column, new: Column) -> Column:
-    """The replacement ``new`` in the form of ``raw``, which is no name: its separators and country code."""
-    country = F.regexp_extract(raw, r"^\+(\d{1,3})[ .(-]", 1)
-    refill = lambda c, i: F.when(c.rlike("[0-9]"), F.substring(F.concat(country, F.substring(new, F.length(country) + 1, F.lit(99))), F.length(F.regexp_replace(F.substring(raw, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)
+    """The replacement ``new`` in the form of ``raw``, which is no name: with its separators."""
+    digits = F.regexp_replace(new, "[^0-9]", "")
+    refill = lambda c, i: F.when(c.rlike("[0-9]"), F.substring(digits, F.length(F.regexp_replace(F.substring(raw, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)
     return F.when(raw.contains("@") | raw.rlike(f"^{IP}$"), new).otherwise(F.array_join(F.transform(F.split(raw, ""), refill), ""))
 
 

@@ -68,3 +68,15 @@ def test_taken_replacements_are_drawn_again(spark, monkeypatch):
     entities = spark.createDataFrame([("ip", e) for e in ("a", "b", "n0", "c")], "kind string, entity string")
     got = {r.entity: r.new for r in surrogates.draw_surrogates(entities, "k").collect()}
     assert len(set(got.values())) == 4 and not set(got.values()) & set(got)
+
+
+def test_phone_numbers_stay_distinct_with_their_country_codes(spark):
+    # Nobody's numbers: made up for the test. So few digits follow the country code that some first draws are taken.
+    numbers = [f"+{country} {n // 100:02d} {n % 100:02d}" for country in ("1", "49", "358") for n in range(0, 10_000, 29)]
+    docs = spark.createDataFrame(list(enumerate([*numbers, "+49 1234 5678, +4912345678"])), "doc_id int, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    new = [got[k] for k in range(len(numbers))]
+    assert [n.split()[0] for n in new] == [n.split()[0] for n in numbers]
+    assert len(set(new)) == len(new) and not set(new) & set(numbers)
+    spaced, plain = got[len(numbers)].split(", ")
+    assert spaced.replace(" ", "") == plain and plain.startswith("+49")
