@@ -24,10 +24,20 @@ FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпож
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 IP = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)"
-CARD = r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])"
+DAY, MONTH, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
+DATE = "|".join(rf"{YEAR}{dot}{MONTH}{dot}{DAY}|(?:{DAY}{dot}{MONTH}|{MONTH}{dot}{DAY}){dot}{YEAR}" for dot in ("-", r"\."))
+DATE = rf"(?<!\d)(?:{DATE})(?!\d)"
+# Two digits count as a year only in dates like 22.10.15; 22-10-15 and 01.02.03.04.05 are phone numbers.
+SHORT_DATE = rf"(?<!\d)(?<!\d[.-]){DAY}\.{MONTH}\.\d\d(?!\d|[.-]\d)"
+OUTSIDE_DATES = rf"(?!{DATE}|{SHORT_DATE})(?<!(?={DATE}|{SHORT_DATE})(?:\d{{1,4}}[.-]|\d{{1,4}}[.-]\d{{1,2}}[.-]))"
+SPACE = f" (?!{DATE})"  # a number ends before a date
+CARD = rf"(?<![\w+-])(?!{DATE})\d(?:(?:{SPACE}|-?)\d){{12,18}}(?![\w-])"
 # The country codes in use, none of which begins another.
 COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[.-])\d{2,4}[ .-]\d{2,4}(?:[ .-]\d{2,4})*(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
+PHONE = (
+    rf"(?<![\w+])(?=[+(\d]){OUTSIDE_DATES}(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{1,4}}\)(?:{SPACE}|[.-]?(?!{DATE}))|\d{{2,4}}[.-])\d{{2,4}}(?:{SPACE}|[.-])\d{{2,4}}(?:(?:{SPACE}|[.-])\d{{2,4}})*(?!\w)"
+    rf"|(?<![\w+])\+\d{{1,3}}(?:(?:{SPACE}|[.-]?)\d{{2,4}}){{2,5}}(?!\w)"
+)
 NAME = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 WORD = r"(?<!\p{L})\p{Lu}\p{L}+"
 FOUND = f"{EMAIL}|{IP}|{CARD}|{PHONE}|{NAME}"

@@ -80,3 +80,20 @@ def test_phone_numbers_stay_distinct_with_their_country_codes(spark):
     assert len(set(new)) == len(new) and not set(new) & set(numbers)
     spaced, plain = got[len(numbers)].split(", ")
     assert spaced.replace(" ", "") == plain and plain.startswith("+49")
+
+
+def test_dates_are_no_phone_numbers(spark):
+    # Nobody's numbers: made up for the test.
+    plain = [
+        "On 2024-01-15, 12.05.2024, 05-31-2024 and 12.05.24.", "2024-01-15 10:30 to 2024-02-20 11:45", "17 2024-01-15 2024-02-20 2024-03-01",
+        "12.05.2024 10:30, 12.05.2024-15.05.2024", "(1) 2024-01-15 (2) 12.05.2024", "2024-01-15T10:30:00Z 2024.01.15 1.5.2024 10",
+    ]
+    mixed = ["555-010-9999 2024-01-15", "2024-01-15-555-010-9999", "+49 30 1234 5678 12.05.2024"]
+    numbers = ["01.02.03.04.05", "22-10-15", "(030) 12.05.24", "2024-555-0199", "4111 1111 1111 1111"]
+    docs = spark.createDataFrame(list(enumerate(plain + mixed + numbers)), "doc_id int, text string")
+    got = [r for _, r in sorted((r.doc_id, r) for r in surrogates.replace_personal_data(docs, "key").collect())]
+    assert [(r.text, r.n_replaced) for r in got[: len(plain)]] == [(text, 0) for text in plain]
+    assert [r.n_replaced for r in got[len(plain) :]] == [1] * len(mixed + numbers)
+    first, second, third = (r.text for r in got[len(plain) : len(plain) + 3])
+    assert first.endswith(" 2024-01-15") and second.startswith("2024-01-15-") and third.endswith(" 12.05.2024")
+    assert not {r.text for r in got} & set(mixed + numbers)
