@@ -36,7 +36,9 @@ def _joined(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in each document: how many of each fixed format, and where all of them stand."""
-    docs = read(spark, tables_dir, "documents").select("doc_id", credentials.secret_spans(F.col("text")).alias("found"))
+    docs = read(spark, tables_dir, "documents")
+    ranks = spark.sparkContext.broadcast(credentials.word_ranks(docs))
+    docs = docs.select("doc_id", credentials.secret_spans(F.col("text"), ranks=ranks).alias("found"))
     base = F.filter("found", lambda s: s.kind != "strong")
     count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
     return docs.select(
