@@ -119,6 +119,7 @@ def guess_cost(value: str, ranks: dict[str, int] = WORD_RANK) -> float:
     plain, size = low.translate(PLAIN), len(value)
     best = [0.0] + [math.inf] * size
     widest = max(LONGEST_WORD, LONGEST_DATE, 26)
+    same = [0] * 9  # for each length of a unit, how many characters up to here equal the one a unit before
     for end in range(1, size + 1):
         # A brute-force span grows by one character at its character class's price.
         best[end] = best[end - 1] + math.log10(_symbols(value[end - 1]))
@@ -127,11 +128,8 @@ def guess_cost(value: str, ranks: dict[str, int] = WORD_RANK) -> float:
             best[end] = min(best[end], cost)
         # A repeat costs its unit once, and the number of times.
         for unit in range(1, 9):
-            times = 1
-            while end - (times + 1) * unit >= 0 and low[end - (times + 1) * unit : end - times * unit] == low[end - unit : end]:
-                times += 1
-                if times >= 64:
-                    break
+            same[unit] = same[unit] + 1 if end > unit and low[end - 1] == low[end - 1 - unit] else 0
+            times = same[unit] // unit + 1
             if times > 1 and times * unit >= 3:
                 start = end - times * unit
                 once = sum(math.log10(_symbols(c)) for c in value[end - unit : end])
