@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalends.llm import benchmark_leaks, byte_bpe, credentials, near_duplicates, neighbours, quality, surrogates, token_counts, url_rules, warc
+from kalends.llm import (
+    benchmark_leaks, byte_bpe, credentials, near_duplicates, neighbours, paragraph_sketches, quality, resampling,
+    source_divergence, surrogates, token_counts, url_rules, warc,
+)
 from kalends.llm.splitting import vocabulary_path
 from kalends.sources.store import run_dir
 
@@ -116,3 +119,22 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: str = "kalends") -> DataFrame:
     """All documents, with personal data replaced by made-up data of the same kind."""
     return surrogates.replace_personal_data(read(spark, tables_dir, "documents"), key)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source of documents is from the others of its language, and the terms that set it apart."""
+    return source_divergence.audit_sources(read(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn so that they resemble the benchmark's texts."""
+    return resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edit of it, whose second half comes from the next document."""
+    docs = paragraph_sketches.with_next_text(read(spark, tables_dir, "documents"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    versions = docs.select("doc_id", "text", edited.alias("edited"), F.col("next_text").alias("other"))
+    return paragraph_sketches.compare_versions(versions).withColumnRenamed("near_other", "near_next")
