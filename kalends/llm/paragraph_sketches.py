@@ -21,6 +21,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kalends.operators.attach import bounded_broadcast
 from kalends.sources.store import work_dir
 
 LONGEST = 400
@@ -28,6 +29,8 @@ PARAGRAPH = rf"[^\n.!?]{{1,{LONGEST}}}+[\n.!?]*+|[\n.!?]++"
 TABLES, TABLE_CELLS = 3, 8
 # Digests that a sketch of this size can mostly give back.
 READABLE = 9
+# So many digests are rarely read one after the other; a sketch that takes longer is divided.
+ROUNDS = 8
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -69,26 +72,31 @@ def subtract(left: Column, right: Column) -> Column:
 
 def peel(cells: Column, salt: Column) -> Column:
     """``struct(found, complete)``: the digests read from a sketch, and whether these are all."""
-    alone = lambda cell: (cell.key != 0) & (F.xxhash64(cell.key).bitwiseAND(0xFFFFFFFF) == cell.check)
+    alone = lambda cell: F.xxhash64(cell.key).bitwiseAND(0xFFFFFFFF) == cell.check
+    used = lambda cells: F.filter(cells, lambda cell: (cell.own.key != 0) | (cell.own.check != 0))
 
     def round_(state: Column, _: Column) -> Column:
-        readable = F.array_distinct(F.transform(F.filter(state.cells, alone), lambda cell: _entry(cell.key, salt)))
+        readable = F.array_distinct(F.transform(F.filter(state.cells, lambda cell: alone(cell.own)), lambda cell: _entry(cell.own.key, salt)))
+        # Cells with a digest alone are empty without it; the others lose what was read.
+        rest = lambda entries: F.transform(F.filter(state.cells, lambda cell: ~alone(cell.own)), lambda cell: F.struct(
+            cell.number.alias("number"), _toggle(cell.own, cell.number, entries).alias("own")))
         after = lambda entries: F.struct(
-            F.transform(state.cells, lambda cell, number: _toggle(cell, number, entries)).alias("cells"),
+            used(rest(entries)).alias("cells"),
             F.concat(state.found, F.transform(entries, lambda entry: entry.key)).alias("found"),
             (F.size(entries) > 0).alias("going"),
         )
-        return F.when(state.going, _let(readable, after)).otherwise(state)
+        return F.when(state.going & (F.size(state.cells) > 0), _let(readable, after)).otherwise(state)
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<long>").alias("found"), F.lit(True).alias("going"))
-    finish = lambda state: F.struct(state.found.alias("found"), F.forall(state.cells, lambda cell: (cell.key == 0) & (cell.check == 0)).alias("complete"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(TABLES * TABLE_CELLS)), start, round_, finish)
+    numbered = F.transform(cells, lambda cell, number: F.struct(number.alias("number"), cell.alias("own")))
+    start = F.struct(used(numbered).alias("cells"), F.array().cast("array<long>").alias("found"), F.lit(True).alias("going"))
+    finish = lambda state: F.struct(state.found.alias("found"), (F.size(state.cells) == 0).alias("complete"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, round_, finish)
 
 
-def fingerprint(keys: Column) -> Column:
-    """A sketch as text: the number of digests, and the cells in hexadecimal."""
+def fingerprint(keys: Column, cells: Column) -> Column:
+    """The sketch ``cells`` of ``keys`` as text: the number of digests, and the cells in base 64."""
     cell = lambda c: F.concat(F.lpad(F.hex(c.key), 16, "0"), F.lpad(F.hex(c.check), 8, "0"))
-    return F.concat_ws(":", F.size(keys).cast("string"), F.array_join(F.transform(sketch(keys, F.lit(0)), cell), ""))
+    return F.concat_ws(":", F.size(keys).cast("string"), F.base64(F.unhex(F.array_join(F.transform(cells, cell), ""))))
 
 
 def _dealt(keys: Column, ways: Column, salt: Column) -> Column:
@@ -99,28 +107,24 @@ def _dealt(keys: Column, ways: Column, salt: Column) -> Column:
 
 
 def count_differences(pairs: DataFrame) -> DataFrame:
-    """How many digests only one side of each pair holds: ``pair``, ``differing`` for rows of ``pair``, ``left``, ``right``.
+    """How many digests only one side of each pair holds: ``pair``, ``differing`` for rows of ``pair``, ``keys``.
 
-    Each round reads one sketch of every set of digests.  Sets whose sketch can't be
-    read in full go to the next round in several smaller sets.
+    ``keys`` has the digests of both sides; those that both hold cancel out in a
+    sketch.  Each round deals the keys of a pair into as many sketches as they may
+    need.  Those that can't be read in full are divided further in the next round.
     """
     known, turn = None, 0
     while True:
-        salt = F.lit(turn)
-        read = peel(subtract(sketch(F.col("left"), salt), sketch(F.col("right"), salt)), salt)
-        tried = pairs.select("pair", "left", "right", read.alias("read"))
-        tried = tried.select("pair", *[F.when(~F.col("read.complete"), F.col(side)).alias(side) for side in ("left", "right")],
-                             F.when(F.col("read.complete"), F.size("read.found")).alias("differing")).checkpoint()
-        done = tried.filter("differing IS NOT NULL").select("pair", "differing")
+        turn += 1
+        ways = F.greatest(F.ceil(F.sqrt(F.size("keys") / READABLE)), F.lit(2)).cast("int")
+        sets = pairs.withColumn("ways", ways).select("pair", F.explode(_dealt(F.col("keys"), F.col("ways"), F.lit(turn))).alias("keys")).filter("size(keys) > 0")
+        tried = sets.withColumn("read", peel(sketch(F.col("keys"), F.lit(turn)), F.lit(turn)))
+        tried = tried.select("pair", F.when(~F.col("read.complete"), F.col("keys")).alias("keys"), F.size("read.found").alias("differing")).checkpoint()
+        done = tried.filter("keys IS NULL").select("pair", "differing")
         known = done if known is None else known.union(done)
-        rest = tried.filter("differing IS NULL")
-        if rest.isEmpty():
+        pairs = tried.filter("keys IS NOT NULL").select("pair", "keys")
+        if pairs.isEmpty():
             return known.groupBy("pair").agg(F.sum("differing").alias("differing"))
-        turn += 1
-        ways = F.greatest(F.ceil(F.sqrt((F.size("left") + F.size("right")) / READABLE)), F.lit(2)).cast("int")
-        sets = F.arrays_zip(*[_dealt(F.col(side), F.col("ways"), F.lit(turn)).alias(side) for side in ("left", "right")])
-        pairs = rest.withColumn("ways", ways).select("pair", F.explode(sets).alias("set")).select("pair", "set.left", "set.right")
-        pairs = pairs.filter("size(left) + size(right) > 0")
 
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
@@ -128,26 +132,33 @@ def likeness(left: Column, right: Column, differing: Column) -> Column:
     return F.when(left + right == 0, 1.0).otherwise((left + right - differing) / (left + right + differing))
 
 
-def following(ids: DataFrame) -> DataFrame:
-    """``doc_id``, ``next_id``: the next larger id of each, the smallest for the largest."""
-    placed = ids.filter("doc_id IS NOT NULL").distinct().repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()).checkpoint()
-    parts = placed.groupBy("part").agg(F.min("doc_id").alias("first"))  # one row for each partition
-    whole = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = parts.select("part", F.coalesce(F.lead("first").over(Window.orderBy("part")), F.first("first").over(whole)).alias("beyond"))
-    near = F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
-    return placed.withColumn("near", near).join(F.broadcast(parts), "part").select("doc_id", F.coalesce("near", "beyond").alias("next_id"))
-
-
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``next_text``, the text of the document with the next larger id.
 
-    The largest id is followed by the smallest.  Of rows that repeat an id, the one
-    whose text is first in order follows others.  Rows without an id are followed by
-    none; null texts count as empty.
+    The last document is followed by the first.  Rows that repeat an id follow each
+    other in the order of their texts.  Rows without an id are followed by none, and
+    null texts count as empty.
+
+    Ids are cut into ranges of about equal size, and each range is ordered by itself;
+    the first document of a range is also sent to the one before, to close it.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    firsts = docs.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("text").alias("next_text"))
-    return docs.join(following(docs.select("doc_id")), "doc_id", "left").join(firsts, "next_id", "left").select("doc_id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"))
+    ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = docs.select("doc_id").filter("doc_id IS NOT NULL").repartitionByRange(ranges, "doc_id")
+    firsts = sorted({row.first for row in spread.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first")).collect()}) or [0]
+    # A binary search for the number of ranges that begin at or before the id.
+    begins, steps = F.lit(firsts), F.lit([2**k for k in reversed(range(len(firsts).bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.try_element_at(begins, low + step) <= F.col("doc_id"), low + step).otherwise(low))
+    unordered = -F.pmod(F.xxhash64("text"), F.lit(ranges)).cast("int") - 1
+    docs = docs.withColumn("range", F.when(F.col("doc_id").isNull(), unordered).otherwise(found))
+    place = lambda range_, closing: F.struct(range_.alias("range"), F.lit(closing).alias("closing"))
+    before = F.when(F.col("range") == 1, len(firsts)).otherwise(F.col("range") - 1)
+    first = F.try_element_at(begins, F.greatest("range", F.lit(1))) == F.col("doc_id")
+    places = F.when(first, F.array(place(F.col("range"), False), place(before, True))).otherwise(F.array(place(F.col("range"), False)))
+    placed = docs.select("doc_id", "text", F.explode(places).alias("place")).select("doc_id", "text", "place.*")
+    following = F.lead("text").over(Window.partitionBy("range").orderBy("closing", "doc_id", "text"))
+    return placed.withColumn("next_text", F.when(F.col("doc_id").isNotNull(), following)).filter("NOT closing").select(
+        "doc_id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"))
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
@@ -163,12 +174,20 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     rows = docs.select(
         "doc_id", F.length(text).cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
         digests(text).alias("own"), digests(edited).alias("after"), digests(other).alias("others"),
-    ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    pair = lambda kind, side: F.struct(F.struct("row", F.lit(kind).alias("kind")).alias("pair"), F.col("own").alias("left"), F.col(side).alias("right"))
-    pairs = rows.select(F.explode(F.array(pair("edited", "after"), pair("other", "others"))).alias("p")).select("p.*")
-    found = count_differences(pairs).groupBy("pair.row").agg(*[F.max(F.when(F.col("pair.kind") == kind, F.col("differing"))).alias(kind) for kind in ("edited", "other")])
-    near = lambda side, differing: likeness(F.size("own"), F.size(side), F.col(differing))
-    return rows.join(found, "row").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("after")).alias("edited_fingerprint"),
-        near("after", "edited").alias("near_edited"), near("others", "other").alias("near_other"),
+    )
+    rows = rows.withColumns({f"{side}_cells": sketch(F.col(side), F.lit(0)) for side in ("own", "after", "others")})
+    rows = rows.withColumns({name: peel(subtract(F.col("own_cells"), F.col(f"{side}_cells")), F.lit(0)) for name, side in (("edited", "after"), ("other", "others"))})
+    left = lambda name, side: F.when(~F.col(f"{name}.complete"), F.concat("own", side))
+    rows = rows.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars", "edited_sha256",
+        fingerprint(F.col("own"), F.col("own_cells")).alias("fingerprint"), fingerprint(F.col("after"), F.col("after_cells")).alias("edited_fingerprint"),
+        *[F.size(side).alias(side) for side in ("own", "after", "others")],
+        *[F.struct(left(name, side).alias("keys"), F.size(f"{name}.found").alias("differing")).alias(name) for name, side in (("edited", "after"), ("other", "others"))],
+    ).checkpoint()
+    pair = lambda kind: F.struct(F.struct("row", F.lit(kind).alias("kind")).alias("pair"), F.col(f"{kind}.keys").alias("keys"))
+    pairs = rows.select(F.explode(F.array(pair("edited"), pair("other"))).alias("p")).select("p.*").filter("keys IS NOT NULL")
+    found = count_differences(pairs).groupBy("pair.row").agg(*[F.max(F.when(F.col("pair.kind") == kind, F.col("differing"))).alias(f"{kind}_found") for kind in ("edited", "other")])
+    near = lambda side, kind: likeness(F.col("own"), F.col(side), F.coalesce(f"{kind}_found", f"{kind}.differing"))
+    return rows.join(bounded_broadcast(found), "row", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near("after", "edited").alias("near_edited"), near("others", "other").alias("near_other"),
     )

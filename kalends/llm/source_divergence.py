@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kalends.llm.words import word_blocks, word_table
+from kalends.operators.attach import bounded_broadcast
 from kalends.sources.store import work_dir
 
 UNIT = 1_000_000_000  # shares are counted in billionths
@@ -125,7 +126,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 30, top_terms: int = 50) -> D
     counts = counts.mapInArrow(_count, "lang string, source string, term string, n long, docs long").checkpoint()
     kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("everywhere")).filter(F.col("docs") >= min_docs)
     kept = kept.drop("docs").checkpoint()
-    cells = counts.join(kept, ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.first("everywhere").alias("everywhere")).checkpoint()
+    cells = counts.join(bounded_broadcast(kept), ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.first("everywhere").alias("everywhere")).checkpoint()
 
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("everywhere").alias("lang_total"))
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -43,10 +43,11 @@ def test_recovers_the_differing_digests(spark):
 
 def test_retries_until_all_is_read(spark):
     draw = random.Random(2)
-    sizes = [(0, 0), (1, 0), (40, 3), (3000, 2500)]
-    pairs = [(i, [draw.getrandbits(63) for _ in range(a)], [draw.getrandbits(63) for _ in range(b)]) for i, (a, b) in enumerate(sizes)]
-    found = P.count_differences(spark.createDataFrame(pairs, "pair int, left array<long>, right array<long>"))
-    assert {r.pair: r.differing for r in found.collect()} == {i: a + b for i, (a, b) in enumerate(sizes)}
+    sizes = [(0, 1), (1, 0), (40, 3), (200, 5500)]  # digests on both sides and on one
+    common = [draw.getrandbits(63) for _ in range(200)]
+    pairs = [(i, 2 * common[:both] + [draw.getrandbits(63) for _ in range(single)]) for i, (both, single) in enumerate(sizes)]
+    found = P.count_differences(spark.createDataFrame(pairs, "pair int, keys array<long>"))
+    assert {r.pair: r.differing for r in found.collect()} == {i: single for i, (_, single) in enumerate(sizes)}
 
 
 def test_odd_rows(spark):
@@ -55,7 +56,7 @@ def test_odd_rows(spark):
             Row(doc_id=5, text="One. Two."), Row(doc_id=9, text="x" * 2_000_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"edited": F.lit(1), "next_id": F.lit("a"), "row": F.lit(0)})
     after = {(r.doc_id, r.text): r.next_text for r in P.with_next_text(docs).collect()}
-    assert after == {(1, ""): "", (2, ""): "One. Two.", (3, long): "One. Two.", (3, "One. Two."): "One. Two.", (None, "One. Two."): "", (5, "One. Two."): "x" * 2_000_000, (9, "x" * 2_000_000): ""}
+    assert after == {(1, ""): "", (2, ""): "One. Two.", (3, "One. Two."): long, (3, long): "One. Two.", (None, "One. Two."): "", (5, "One. Two."): "x" * 2_000_000, (9, "x" * 2_000_000): ""}
     versions = docs.select("doc_id", "text", F.concat("text", F.lit(" Three.")).alias("edited"), F.lit(None).cast("string").alias("other"))
     found = P.compare_versions(versions).collect()
     assert len(found) == len(rows)
