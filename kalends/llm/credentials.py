@@ -70,7 +70,10 @@ def _words(text: str) -> set[str]:
 
 
 def word_ranks(docs: DataFrame, text: str = "text") -> dict[str, int]:
-    """The rank of each common word: first ``COMMON_WORDS``, then up to ``MOST_WORDS`` that most of ``docs`` hold."""
+    """The rank of each common word: first ``COMMON_WORDS``, then up to ``MOST_WORDS`` that most of ``docs`` hold.
+
+    Documents without words add none, so an empty table gives ``COMMON_WORDS`` alone.
+    """
     work_dir(docs.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +84,8 @@ def word_ranks(docs: DataFrame, text: str = "text") -> dict[str, int]:
                 if len(seen) > WORDS_A_TASK:
                     yield pd.DataFrame(seen.items(), columns=["word", "n"])
                     seen = Counter()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
     texts = docs.select(F.col(text).alias("text")).filter("text IS NOT NULL")
     counted = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
