@@ -157,7 +157,7 @@ def rule_table_holidays(
     return (
         with_rule_days(per_year, "__rule_year", "cal_date", corrected)
         .where(
-            F.col("cal_date").between(F.lit(start_d), F.lit(end_d))
+            F.col("cal_date").between(D.date_lit(start_d), D.date_lit(end_d))
             & year_allowed_for(F.col("cal_date"), F.col("first_year"), F.col("year_step"))
         )
         .select("cal_date", *carried)

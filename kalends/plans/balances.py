@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
@@ -88,3 +88,21 @@ def month_end_balances(daily: DataFrame, calendar: DataFrame) -> DataFrame:
         F.col("b.balance").alias("balance"),
         F.col("b.currency").alias("currency"),
     )
+
+
+def average_daily_balances(daily: DataFrame) -> DataFrame:
+    """Each account's average balance over all days of a month, per currency.
+
+    ``daily`` is :func:`latest_daily_balances`.  A balance holds until the day before
+    the account's next one, the last balance until the end of its month.  These spans
+    are cut at month ends and weighted by their days, so a balance that holds for
+    long makes a row per month, not per day.
+    """
+    next_day = F.lead("cal_date").over(Window.partitionBy("account_id").orderBy("cal_date"))
+    spans = daily.select("account_id", "currency", "balance", "cal_date", F.coalesce(F.date_sub(next_day, 1), F.last_day("cal_date")).alias("until"))
+    months = F.sequence(F.trunc("cal_date", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    parts = spans.withColumn("month_start", F.explode(months))
+    days = F.datediff(F.least("until", F.last_day("month_start")), F.greatest("cal_date", "month_start")) + 1
+    totals = parts.groupBy("account_id", "month_start", "currency").agg(
+        F.sum(days).alias("days"), F.sum(F.col("balance") * days).cast("decimal(28,2)").alias("balance_sum"))
+    return totals.withColumn("average_balance", F.col("balance_sum").cast("double") / F.col("days"))

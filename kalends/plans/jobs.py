@@ -18,6 +18,7 @@ from kalends.operators import attributes as A
 from kalends.operators import holidays as H
 from kalends.operators.attach import attach_calendar
 from kalends.operators.business_days import with_adjacent_business_days as adjacent_days
+from kalends.operators.code_business_days import business_years
 from kalends.operators.seasons import with_holiday_season as season_flags
 from kalends.plans import balances as B
 from kalends.plans import calendar as CAL
@@ -28,7 +29,10 @@ from kalends.plans import rules as RU
 from kalends.plans import shipments as SH
 from kalends.plans.requests import calendar_from_requests as _calendar_from_requests
 from kalends.plans.requests import request_parameters, request_quarantine
+from kalends.plans.requests import roll_calendars_forward as _roll_calendars_forward
 from kalends.plans.requests import validate_calendar_requests as _validate_requests
+from kalends.plans.restatements import business_day_restatements as _restatements
+from kalends.plans.site_activity import site_activity_gaps as _site_activity_gaps
 from kalends.sources.spine import date_spine as _date_spine
 from kalends.sources.store import publish_table, read_if_exists, replace_folder, run_dir, work_dir
 from kalends.sources.tables import read_stream, read_table
@@ -79,7 +83,8 @@ def build_calendar_corrected(spark: SparkSession, tables_dir: str, request_id: i
 def write_calendar_table(calendar: DataFrame, target: str) -> DataFrame:
     """Validates ``calendar`` and replaces ``target`` with it in date order; returns (target, rows_written).
 
-    Nothing is written when any constraint is violated.  The row count is
+    A ``target`` with a slash is a folder, any other the name of a catalog table, which
+    is replaced by publishing a new version.  Nothing is written when any constraint is violated.  The row count is
     observed on the write itself, so it counts the stored rows exactly once.
     """
     violations = CAL.calendar_violations(calendar)
@@ -87,7 +92,10 @@ def write_calendar_table(calendar: DataFrame, target: str) -> DataFrame:
         raise ValueError(f"calendar violates its contract: {violations}")
     obs = Observation("rows_written")
     counted = calendar.orderBy("cal_date").observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").parquet(target)
+    if "/" in target:
+        counted.write.mode("overwrite").parquet(target)
+    else:
+        publish_table(calendar.sparkSession, counted, target, work_dir(calendar.sparkSession))
     rows = int(obs.get["rows"])
     return calendar.sparkSession.createDataFrame([(target, rows)], "target string, rows_written bigint")
 
@@ -130,6 +138,18 @@ def calendar_from_requests(spark: SparkSession, tables_dir: str, quarantine: Opt
     return _calendar_from_requests(requests)
 
 
+def roll_calendars_forward(spark: SparkSession, tables_dir: str, table: str, new_as_of: str, new_end: str,
+                           root: Optional[str] = None) -> DataFrame:
+    """Carries every calendar of catalog ``table`` forward and publishes all of them at once.
+
+    Readers see the former calendars until the new ones are complete.  A rerun with
+    the same parameters leaves the same rows.
+    """
+    rolled = _roll_calendars_forward(spark.table(table), read_table(spark, tables_dir, "calendar_requests"), new_as_of, new_end)
+    publish_table(spark, rolled, table, root or work_dir(spark))
+    return spark.table(table)
+
+
 def validate_calendar_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _validate_requests(read_table(spark, tables_dir, "calendar_requests"))
 
@@ -349,6 +369,10 @@ def ledger_weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.ledger_weekly_totals(_ledger(spark, tables_dir))
 
 
+def ledger_month_to_date_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.month_to_date_pace(_ledger(spark, tables_dir))
+
+
 def holiday_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.holiday_season_totals(_ledger(spark, tables_dir))
 
@@ -379,6 +403,10 @@ def month_end_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.month_end_balances(daily, _default_calendar(spark))
 
 
+def average_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.average_daily_balances(B.latest_daily_balances(read_table(spark, tables_dir, "daily_balances")))
+
+
 # ---------------------------------------------------------------- rules, closures, per-code calendars
 
 def _rules_log(spark, tables_dir):
@@ -408,6 +436,10 @@ def current_holiday_rules(spark: SparkSession, tables_dir: str, target: Optional
     return spark.read.parquet(path).select(*RU.RULE_COLUMNS)
 
 
+def holiday_rules_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2021-01-01 00:00:00") -> DataFrame:
+    return RU.holiday_rules_as_of(_rules_log(spark, tables_dir), as_of)
+
+
 def validate_holiday_rules(spark: SparkSession, tables_dir: str, quarantine: Optional[str] = None) -> DataFrame:
     """Validation of the current rules; invalid rules are written to ``quarantine`` with their reason."""
     current = RU.current_holiday_rules(_rules_log(spark, tables_dir))
@@ -461,25 +493,64 @@ def month_end_close_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def shipment_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+def business_day_of_month_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RU.business_day_of_month_by_code(_calendar_by_code(spark, tables_dir))
+
+
+def _business_years(spark, tables_dir):
+    return business_years(_valid_rules(spark, tables_dir), _closure_days(spark, tables_dir)).cache()
+
+
+def business_day_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _restatements(_ledger(spark, tables_dir), _rules_log(spark, tables_dir), read_table(spark, tables_dir, "closure_periods"))
+
+
+def settlement_cash_ladder(spark: SparkSession, tables_dir: str, quarantine: Optional[str] = None) -> DataFrame:
+    """Cash per currency and settlement day; entries without one are written to ``quarantine``."""
+    settled = L.settled_entries(_ledger(spark, tables_dir), _business_years(spark, tables_dir))
+    settled.where("settlement_date IS NULL").write.mode("overwrite").parquet(
+        quarantine or f"{run_dir(spark, 'settlement_cash_ladder')}/unsettled"
+    )
+    return L.settlement_cash_ladder(settled)
+
+
+def site_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _site_activity_gaps(read_table(spark, tables_dir, "activity_stream"), _business_years(spark, tables_dir))
+
+
+def _shipment_sla(spark, tables_dir, *keep):
     return SH.shipment_sla(read_table(spark, tables_dir, "shipments"), _valid_rules(spark, tables_dir),
-                           _closure_days(spark, tables_dir))
+                           _closure_days(spark, tables_dir), keep)
+
+
+def shipment_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _shipment_sla(spark, tables_dir)
 
 
 def shipment_sla_by_carrier_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shipments = read_table(spark, tables_dir, "shipments")
-    return SH.shipment_sla_by_carrier_month(shipments, shipment_sla(spark, tables_dir))
+    return SH.shipment_sla_by_carrier_month(_shipment_sla(spark, tables_dir, "carrier", "shipped_on"))
+
+
+def shipment_sla_by_code_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SH.shipment_sla_by_code_year(_shipment_sla(spark, tables_dir, "calendar_code", "shipped_on"))
+
+
+def shipments_hit_by_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SH.shipments_hit_by_closures(read_table(spark, tables_dir, "shipments"), read_table(spark, tables_dir, "closure_periods"))
 
 
 # ---------------------------------------------------------------- streams
 
-def _stream_run(spark, job):
-    base = run_dir(spark, job)
+# A stream job keeps its sink and checkpoint in ``target``.  Started again with the same
+# folder, it goes on after the rows that it has read; without one it starts afresh.
+
+def _stream_run(spark, job, target):
+    base = target or run_dir(spark, job)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-def stream_attach_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink, ck = _stream_run(spark, "stream_attach_calendar")
+def stream_attach_calendar(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
+    sink, ck = _stream_run(spark, "stream_attach_calendar", target)
     q = S.start_attach_calendar(read_stream(spark, tables_dir, "activity_stream"), _default_calendar(spark), sink, ck,
                                 calendar_rows=_calendar_rows())
     q.awaitTermination()
@@ -488,38 +559,38 @@ def stream_attach_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink, ck = _stream_run(spark, "stream_dedup_events")
+def stream_dedup_events(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
+    sink, ck = _stream_run(spark, "stream_dedup_events", target)
     S.start_dedup_events(read_stream(spark, tables_dir, "activity_stream"), sink, ck).awaitTermination()
     return read_upserts(spark, sink, ["event_id"])
 
 
-def _first_deliveries(spark, tables_dir, job):
-    sink, ck = _stream_run(spark, job)
+def _first_deliveries(spark, tables_dir, job, target):
+    sink, ck = _stream_run(spark, job, target)
     S.start_dedup_events(read_stream(spark, tables_dir, "activity_stream"), sink, ck).awaitTermination()
     return read_upserts(spark, sink, ["event_id"])
 
 
-def stream_site_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.site_daily_activity_view(_first_deliveries(spark, tables_dir, "stream_site_daily_activity"))
+def stream_site_daily_activity(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
+    return S.site_daily_activity_view(_first_deliveries(spark, tables_dir, "stream_site_daily_activity", target))
 
 
-def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.late_events_view(_first_deliveries(spark, tables_dir, "stream_late_events"))
+def stream_late_events(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
+    return S.late_events_view(_first_deliveries(spark, tables_dir, "stream_late_events", target))
 
 
-def off_day_badge_ins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.off_day_badge_ins_view(_first_deliveries(spark, tables_dir, "off_day_badge_ins"))
+def off_day_badge_ins(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
+    return S.off_day_badge_ins_view(_first_deliveries(spark, tables_dir, "off_day_badge_ins", target))
 
 
-def stream_windowed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink, ck = _stream_run(spark, "stream_windowed_readings")
+def stream_windowed_readings(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
+    sink, ck = _stream_run(spark, "stream_windowed_readings", target)
     S.start_windowed_readings(read_stream(spark, tables_dir, "activity_stream"), sink, ck).awaitTermination()
     return spark.read.parquet(sink)
 
 
-def stream_ledger_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sink, ck = _stream_run(spark, "stream_ledger_daily_totals")
+def stream_ledger_daily_totals(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
+    sink, ck = _stream_run(spark, "stream_ledger_daily_totals", target)
     S.start_ledger_daily_totals(read_stream(spark, tables_dir, "ledger_entries"), sink, ck).awaitTermination()
     return S.ledger_daily_totals_view(read_upserts(spark, sink, ["posting_date"]))
 

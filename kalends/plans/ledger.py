@@ -21,6 +21,7 @@ from kalends.functions import dates as D
 from kalends.functions.holidays import DEFAULT_RULES, HolidayRule, holiday_flags
 from kalends.operators.attach import bounded_broadcast
 from kalends.operators.business_days import closing_days_by_year, with_business_days_between
+from kalends.operators.code_business_days import DEFAULT_CODE, with_business_count, with_business_date, with_own_calendar
 from kalends.operators.holidays import with_holidays
 from kalends.operators.seasons import in_holiday_season
 from kalends.plans import rules as RU
@@ -196,6 +197,59 @@ def ledger_weekly_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def month_to_date_pace(ledger: DataFrame, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    """Each currency's month-to-date amount on every business day, next to that of the same business day a year earlier.
+
+    An amount counts from the first business day on or after its posting date, or on
+    the month's last one if none follows.  Entries are summed per currency and such
+    day first, so all later steps see at most one row per currency and calendar day.
+    """
+    days = with_holidays(date_spine(ledger.sparkSession, start, end), "cal_date").select(
+        "cal_date", F.trunc("cal_date", "month").alias("month"), F.col("is_business_day").cast("int").alias("open"))
+    month = Window.partitionBy("month")
+    earlier = F.coalesce(F.sum("open").over(month.orderBy("cal_date").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = days.select("cal_date", "month", "open", F.least(earlier + 1, F.sum("open").over(month)).cast("int").alias("number"))
+    daily = clean_entries(ledger, ["amount", "currency"], start, end).groupBy("currency", "posting_date").agg(F.sum("amount").alias("amount"))
+    rows = (end - start).days + 1
+    placed = daily.join(bounded_broadcast(days, rows), F.col("posting_date") == F.col("cal_date"))
+    placed = placed.groupBy("currency", "month", "number").agg(F.sum("amount").alias("amount")).withColumnRenamed("currency", "paid_in")
+
+    grid = placed.select("paid_in", "month").distinct().join(bounded_broadcast(days.where("open = 1").select("month", "cal_date", "number"), rows), "month")
+    same = lambda other: F.col("paid_in").eqNullSafe(F.col(other))
+    amounts = placed.select(F.col("paid_in").alias("currency"), F.col("month").alias("m"), F.col("number").alias("n"), "amount")
+    to_date = Window.partitionBy("paid_in", "month").orderBy("number")
+    pace = grid.join(amounts, same("currency") & (F.col("month") == F.col("m")) & (F.col("number") == F.col("n")), "left").select(
+        "paid_in", "month", "cal_date", "number", F.coalesce(F.sum("amount").over(to_date), F.lit(0)).cast("decimal(28,2)").alias("month_to_date"),
+        F.max("number").over(Window.partitionBy("paid_in", "month")).alias("last"))
+    # A year earlier, later business days than the month had compare with its last one.
+    before = pace.select(F.col("paid_in").alias("currency"), F.add_months("month", 12).alias("m"), F.col("number").alias("n"), F.col("last").alias("l"), F.col("month_to_date").alias("prior"))
+    until = F.when(F.col("n") == F.col("l"), F.lit(31)).otherwise(F.col("n"))
+    numbers = before.withColumn("n", F.explode(F.sequence("n", until))).drop("l")
+    return pace.join(numbers, same("currency") & (F.col("month") == F.col("m")) & (F.col("number") == F.col("n")), "left").select(
+        F.col("paid_in").alias("currency"), "cal_date", F.col("number").alias("business_day_number"), "month_to_date",
+        F.coalesce("prior", F.lit(0)).cast("decimal(28,2)").alias("prior_year_to_date"))
+
+
+def settled_entries(ledger: DataFrame, years: DataFrame) -> DataFrame:
+    """Distinct entries with ``settlement_date``, the first business day of their own calendar on or after the value date.
+
+    ``years`` is :func:`kalends.operators.code_business_days.business_years`.  The date is
+    NULL for entries without a value date, or if no business day follows it.
+    """
+    entries = distinct_entries(ledger, ["calendar_code", "value_date", "currency", "amount"])
+    dated = with_business_count(with_own_calendar(entries, years, "calendar_code"), years, "calendar", "value_date", "__passed", "__open")
+    dated = with_business_date(dated.withColumn("__next", F.col("__passed") + 1), years, "calendar", "__next", "__later")
+    return dated.withColumn("settlement_date", F.when(F.col("__open"), F.col("value_date")).otherwise(F.col("__later"))).drop("calendar", "__passed", "__open", "__next", "__later")
+
+
+def settlement_cash_ladder(settled: DataFrame) -> DataFrame:
+    """Entries, amount and running position per currency and settlement date, from :func:`settled_entries`."""
+    daily = settled.where("settlement_date IS NOT NULL").groupBy(F.upper(C.strip("currency")).alias("currency"), "settlement_date").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(F.col("settlement_date") != F.col("value_date")).alias("rolled"), F.sum("amount").cast("decimal(28,2)").alias("net_amount"))
+    position = F.sum("net_amount").over(Window.partitionBy("currency").orderBy("settlement_date"))
+    return daily.withColumn("position", position.cast("decimal(28,2)"))
+
+
 def holiday_season_totals(ledger: DataFrame, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
     """Entries, amount and calendar days per posting year inside and outside the holiday season."""
     spark = ledger.sparkSession
@@ -320,7 +374,7 @@ def month_end_close_by_code(
     rules, closures = rules.cache(), closures.cache()
     known = RU.calendar_codes(rules, closures).cache()
     spark = ledger.sparkSession
-    codes = known.unionByName(spark.createDataFrame([(RU.DEFAULT_CODE,)], "calendar_code string"))
+    codes = known.unionByName(spark.createDataFrame([(DEFAULT_CODE,)], "calendar_code string"))
     # Cached first (codes x days rows), so the filter below works on a stored
     # column instead of pushing the holiday expression through the plan.
     days = RU.business_days_by_code(codes, rules, closures, start, end).cache().where("is_business_day")
@@ -338,7 +392,7 @@ def month_end_close_by_code(
         F.broadcast(known.select(F.col("calendar_code").alias("__known"))),
         F.col("calendar_code") == F.col("__known"),
         "left",
-    ).withColumn("__key", F.coalesce("__known", F.lit(RU.DEFAULT_CODE)))
+    ).withColumn("__key", F.coalesce("__known", F.lit(DEFAULT_CODE)))
     dated = keyed.join(
         bounded_broadcast(last), (F.col("__key") == F.col("__code")) & (F.col("posting_date") == F.col("__day"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kalends.functions import codes as C
+from kalends.functions import dates as D
 from kalends.plans.calendar import calendar_columns
 from kalends.sources.spine import explode_ranges
 from kalends.sources.tables import read_table
@@ -37,8 +38,8 @@ def validate_calendar_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_quarantine(requests: DataFrame) -> DataFrame:
-    """Rejected requests with their reason."""
-    checks = validate_calendar_requests(requests).where(~F.col("is_valid"))
+    """Requests that no calendar is built for, with their reason; a missing code alone doesn't stop a build."""
+    checks = validate_calendar_requests(requests).where("reason <> 'missing_code'")
     return requests.join(checks.select("request_id", "reason"), "request_id")
 
 
@@ -46,10 +47,10 @@ def calendar_from_requests(requests: DataFrame) -> DataFrame:
     """One calendar per valid request, keyed by (request_id, date_key).
 
     Each request uses its own range, clock and mode (NULL ``corrected`` means
-    default).  Neighbouring business days stop at the request's range and a
-    holiday season needs 1 January of its year inside the range, as in a
-    calendar built for that range alone.  The default holiday rules apply to
-    every request.
+    default).  In default mode neighbouring business days stop at the request's
+    range and a holiday season needs 1 January of its year inside the range, as in
+    a calendar built for that range alone; corrected calendars have no such bounds.
+    The default holiday rules apply to every request.
     """
     usable = requests.where("start_date <= end_date AND as_of IS NOT NULL")  # a calendar needs no code
     valid = usable.select(
@@ -63,8 +64,8 @@ def calendar_from_requests(requests: DataFrame) -> DataFrame:
         days,
         F.col("as_of"),
         corrected=F.col("corrected"),
-        start=F.col("start_date"),
-        end=F.col("end_date"),
+        start=F.when(~F.col("corrected"), F.col("start_date")).otherwise(D.date_lit(D.MIN_DATE)),
+        end=F.when(~F.col("corrected"), F.col("end_date")).otherwise(D.date_lit(D.MAX_DATE)),
         nearest_neighbours=F.col("corrected"),
         range_bound_neighbours=True,
         range_bound_seasons=True,
@@ -73,6 +74,21 @@ def calendar_from_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def roll_calendars_forward(stored: DataFrame, requests: DataFrame, as_of: str, end: str) -> DataFrame:
+    """The calendars ``stored`` per request and day, carried forward to the clock ``as_of`` and to ``end``.
+
+    ``requests`` says each calendar's range, mode and validity.  A calendar that ends
+    later than ``end`` keeps its end.  Rebuilt days replace stored ones with the same
+    key; days of calendars whose request is gone are kept as they are.
+    """
+    rolled = requests.where("end_date IS NOT NULL AND start_date <= end_date AND as_of IS NOT NULL").withColumns({
+        "as_of": F.lit(as_of).cast("timestamp_ntz"),
+        "end_date": F.greatest("end_date", F.lit(end).cast("date")),
+    })
+    kept = stored.join(F.broadcast(rolled.select("request_id")), "request_id", "left_anti")
+    return calendar_from_requests(rolled).unionByName(kept)
+
+
 def request_parameters(spark: SparkSession, tables_dir: str, request_id: int) -> dict:
     """The stored parameters of one request (a single-row lookup)."""
     row = read_table(spark, tables_dir, "calendar_requests").where(F.col("request_id") == request_id).first()

@@ -29,8 +29,6 @@ CODE_RANGE_START = dt.date(2015, 1, 1)
 CODE_RANGE_END = dt.date(2026, 12, 31)
 # Open-ended closures run to this day.
 OPEN_CLOSURE_END = dt.date(2026, 12, 31)
-# Calendar code under which the default rules alone apply.
-DEFAULT_CODE = "*"
 MAX_NAME_LENGTH = 50
 
 RULE_COLUMNS = [
@@ -83,6 +81,11 @@ def current_holiday_rules(log: DataFrame, merged: Optional[DataFrame] = None) ->
     return latest.select("r.*").where(~F.coalesce("is_deleted", F.lit(False))).select(*RULE_COLUMNS)
 
 
+def holiday_rules_as_of(log: DataFrame, as_of: Union[str, dt.datetime]) -> DataFrame:
+    """The rule set in force at ``as_of``: only versions changed at or before that time count."""
+    return current_holiday_rules(log.where(F.col("changed_at") <= F.lit(str(as_of)).cast("timestamp_ntz")))
+
+
 def validate_holiday_rules(current: DataFrame) -> DataFrame:
     """Normalised code, kind and name per current rule, and the first reason it is invalid.
 
@@ -243,27 +246,15 @@ def business_days_by_code(
     )
 
 
-def with_business_day_sequence(days: DataFrame) -> DataFrame:
-    """Adds ``bd_seq``: business days on or before the day, per calendar code.
-
-    A running count per (code, year) plus the totals of earlier years of the code,
-    so no window spans more than one year of one code.
-    """
-    year = F.year("cal_date")
-    in_year = Window.partitionBy("calendar_code", "__y").orderBy("cal_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    dated = days.withColumn("__y", year).withColumn(
-        "__run", F.sum(F.col("is_business_day").cast("int")).over(in_year)
-    )
-    totals = dated.groupBy("calendar_code", "__y").agg(F.sum(F.col("is_business_day").cast("int")).alias("__n"))
-    earlier = Window.partitionBy("calendar_code").orderBy("__y").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("calendar_code", "__y", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__base"))
-    # One offset row per code and year.
-    return (
-        dated.join(F.broadcast(offsets), ["calendar_code", "__y"])
-        .withColumn("bd_seq", (F.col("__base") + F.col("__run")).cast("long"))
-        .drop("__y", "__run", "__base")
+def business_day_of_month_by_code(calendar: DataFrame) -> DataFrame:
+    """Number of each code's business days within their month, from the start (1..) and to the end (..0)."""
+    month = Window.partitionBy("calendar_code", F.trunc("cal_date", "month"))
+    number = F.row_number().over(month.orderBy("cal_date"))
+    return calendar.where("is_business_day").select(
+        "calendar_code",
+        "cal_date",
+        number.cast("int").alias("business_day_number"),
+        (F.count(F.lit(1)).over(month) - number).cast("int").alias("business_days_to_month_end"),
     )
 
 

@@ -1,127 +1,96 @@
 """Shipment service levels counted in business days of each shipment's own calendar.
 
-A per-code business-day table is built over the span the shipments need, each
-day numbered by its business-day sequence within the code.  Then
-
-* ``due_date`` is the business day whose sequence is ``seq(shipped_on) + promise``,
-* ``transit_business_days`` is ``seq(delivered_on) - seq(shipped_on)``,
-
-which are equi-joins against the table: (codes) x (days of the span) rows,
-broadcast when small, so shipments are never shuffled.
-
-The span runs from the first shipment to a margin past the last shipment,
-delivery or closure.  After the last closure only weekends and rule holidays
-close days: any 7 consecutive days hold 5 weekdays, and each of the ``R`` rules
-of a code flags at most 5 days a year, so ``7 * (P + 10R + 1)`` days past that point hold at
-least ``P`` business days for any promise up to ``P``.  The due date of every
-shipment therefore lies inside the table.
+Business days are counted and found by number on a table with one row per
+calendar code and year (:mod:`kalends.operators.code_business_days`), so the work
+and the tables stay the same however far apart the dates of shipments lie, and
+shipments are never shuffled.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kalends.functions import codes as C
-from kalends.functions import dates as D
-from kalends.functions.holidays import DEFAULT_RULES
 from kalends.operators.attach import bounded_broadcast
-from kalends.plans.rules import DEFAULT_CODE, OPEN_CLOSURE_END, business_days_by_code, calendar_codes, with_business_day_sequence
+from kalends.operators.code_business_days import business_years, with_business_count, with_business_date, with_own_calendar
+from kalends.plans.rules import closure_periods_checked
 
 
-def _span(shipments: DataFrame, rules: DataFrame, closures: DataFrame) -> tuple[dt.date, dt.date]:
-    s = shipments.agg(
-        F.min("shipped_on").alias("first"),
-        F.greatest(F.max("shipped_on"), F.max("delivered_on")).alias("last"),
-        F.coalesce(F.max("promised_business_days"), F.lit(0)).alias("promise"),
-    ).first()
-    per_code = rules.groupBy("calendar_code").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
-    r = int(per_code) + len(DEFAULT_RULES)
-    first = s["first"] or OPEN_CLOSURE_END
-    closed = closures.filter("closes_business").agg(F.max("cal_date")).first()[0]
-    last = max(s["last"] or first, closed or OPEN_CLOSURE_END, OPEN_CLOSURE_END)
-    # A rule flags at most five days a year, those of a window as long as a month.
-    margin = 7 * (max(int(s["promise"]), 0) + 2 * 5 * r + 1)
-    end = last + dt.timedelta(days=min(margin, (D.MAX_DATE - last).days))
-    return first, end
-
-
-def shipment_sla(shipments: DataFrame, rules: DataFrame, closures: DataFrame) -> DataFrame:
-    """Due date, transit business days and status per shipment.
+def shipment_sla(shipments: DataFrame, rules: DataFrame, closures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Due date, transit business days and status per shipment, with the columns of ``shipments`` named in ``keep``.
 
     ``rules`` is the valid rule table and ``closures`` the closure days.  A NULL
     or unknown code uses the default rules alone.  Status: 'in_transit',
     'invalid' (delivered before shipped), 'on_time', 'late' or 'unknown'
     (no promise).
     """
-    spark = shipments.sparkSession
-    # The rule and closure tables are small and used several times below.
-    rules, closures = rules.cache(), closures.cache()
-    start, end = _span(shipments, rules, closures)
-    known = calendar_codes(rules, closures)
-    codes = known.unionByName(spark.createDataFrame([(DEFAULT_CODE,)], "calendar_code string"))
-    table = with_business_day_sequence(business_days_by_code(codes, rules, closures, start, end))
-    table = table.select("calendar_code", "cal_date", "is_business_day", "bd_seq").cache()
-    rows = table.count()
-
-    by_day = bounded_broadcast(
-        table.select(F.col("calendar_code").alias("__c"), F.col("cal_date").alias("__d"), F.col("bd_seq").alias("__seq")),
-        rows,
-    )
-    by_seq = bounded_broadcast(
-        table.where("is_business_day").select(
-            F.col("calendar_code").alias("__c2"), F.col("bd_seq").alias("__seq2"), F.col("cal_date").alias("due_date")
-        ),
-        rows,
-    )
-    delivered = bounded_broadcast(
-        table.select(F.col("calendar_code").alias("__c3"), F.col("cal_date").alias("__d3"), F.col("bd_seq").alias("__seq3")),
-        rows,
-    )
-    code = C.calendar_code("calendar_code")
-    keyed = shipments.select(
-        "shipment_id", "shipped_on", "delivered_on", "promised_business_days", code.alias("__norm")
-    ).join(F.broadcast(known.select(F.col("calendar_code").alias("__known"))), F.col("__norm") == F.col("__known"), "left")
-    keyed = keyed.withColumn("__code", F.when(F.col("__known").isNotNull(), F.col("__norm")).otherwise(F.lit(DEFAULT_CODE)))
-    j = keyed.join(by_day, (F.col("__code") == F.col("__c")) & (F.col("shipped_on") == F.col("__d")), "left")
-    j = j.join(
-        by_seq,
-        (F.col("__code") == F.col("__c2")) & (F.col("__seq2") == F.col("__seq") + F.col("promised_business_days")),
-        "left",
-    )
-    j = j.join(delivered, (F.col("__code") == F.col("__c3")) & (F.col("delivered_on") == F.col("__d3")), "left")
-    valid_delivery = F.col("delivered_on").isNotNull() & (F.col("delivered_on") >= F.col("shipped_on"))
+    years = business_years(rules, closures).cache()
+    rows = with_own_calendar(shipments, years, "calendar_code", "__calendar")
+    rows = with_business_count(rows, years, "__calendar", "shipped_on", "__shipped")
+    rows = with_business_count(rows, years, "__calendar", "delivered_on", "__delivered")
+    rows = rows.withColumn("__due", F.col("__shipped") + F.col("promised_business_days"))
+    rows = with_business_date(rows, years, "__calendar", "__due", "due_date")
+    delivered, due = F.col("delivered_on"), F.when(F.col("promised_business_days").isNotNull(), F.col("due_date"))
     status = (
-        F.when(F.col("delivered_on").isNull(), F.lit("in_transit"))
-        .when(F.col("delivered_on") < F.col("shipped_on"), F.lit("invalid"))
-        .when(F.col("due_date").isNull(), F.lit("unknown"))
-        .when(F.col("delivered_on") <= F.col("due_date"), F.lit("on_time"))
+        F.when(delivered.isNull(), F.lit("in_transit"))
+        .when(delivered < F.col("shipped_on"), F.lit("invalid"))
+        .when(due.isNull(), F.lit("unknown"))
+        .when(delivered <= due, F.lit("on_time"))
         .otherwise(F.lit("late"))
     )
-    return j.select(
-        "shipment_id",
-        F.when(F.col("promised_business_days").isNotNull(), F.col("due_date")).alias("due_date"),
-        F.when(valid_delivery, F.col("__seq3") - F.col("__seq")).cast("int").alias("transit_business_days"),
-        status.alias("status"),
-    )
+    transit = F.when(delivered >= F.col("shipped_on"), F.col("__delivered") - F.col("__shipped"))
+    return rows.select("shipment_id", due.alias("due_date"), transit.cast("int").alias("transit_business_days"), status.alias("status"), *keep)
 
 
-def shipment_sla_by_carrier_month(shipments: DataFrame, sla: DataFrame) -> DataFrame:
-    """Shipments, deliveries, on-time and late counts and on-time rate per carrier and month."""
-    rows = shipments.select(
-        "shipment_id", F.lower(C.strip("carrier")).alias("carrier_norm"), F.trunc("shipped_on", "month").alias("ship_month")
-    ).join(sla.select("shipment_id", "status"), "shipment_id")
-    on_time = F.count_if(F.col("status") == "on_time")
-    late = F.count_if(F.col("status") == "late")
-    agg = rows.groupBy("carrier_norm", "ship_month").agg(
+def _service(sla: DataFrame, *by) -> DataFrame:
+    """Shipments, deliveries, on-time and late counts and the on-time rate per group."""
+    on_time, late = F.count_if(F.col("status") == "on_time"), F.count_if(F.col("status") == "late")
+    counts = sla.groupBy(*by).agg(
         F.count(F.lit(1)).alias("shipments"),
         (on_time + late).alias("delivered"),
         on_time.alias("on_time"),
         late.alias("late"),
         F.count_if(F.col("status") == "in_transit").alias("in_transit"),
     )
-    return agg.withColumn(
-        "on_time_rate", F.when(F.col("delivered") > 0, F.col("on_time") / F.col("delivered")).cast("double")
-    )
+    return counts.withColumn("on_time_rate", F.when(F.col("delivered") > 0, F.col("on_time") / F.col("delivered")).cast("double"))
+
+
+def shipment_sla_by_carrier_month(sla: DataFrame) -> DataFrame:
+    """Service levels per carrier and month; ``sla`` keeps ``carrier`` and ``shipped_on``."""
+    return _service(sla, F.lower(C.strip("carrier")).alias("carrier_norm"), F.trunc("shipped_on", "month").alias("ship_month"))
+
+
+def shipment_sla_by_code_year(sla: DataFrame) -> DataFrame:
+    """Service levels per calendar code and year; ``sla`` keeps ``calendar_code`` and ``shipped_on``."""
+    return _service(sla, C.calendar_code("calendar_code").alias("calendar_code"), F.year("shipped_on").alias("ship_year"))
+
+
+# Closures and transits meet in blocks of this many days.
+BLOCK_DAYS = 64
+
+
+def shipments_hit_by_closures(shipments: DataFrame, periods: DataFrame) -> DataFrame:
+    """The closures of a shipment's site that fall into its transit, with the days that both share.
+
+    Closures are cut into blocks of days and each transit looks into the blocks that
+    it touches, so overlapping spans join by equality of code and block.  A pair that
+    meets in several blocks counts in the first one.  Transits without an end look no
+    further than the last closure, so they stay as short as the closures' span.
+    """
+    closures = closure_periods_checked(periods).where("reason IS NULL AND calendar_code IS NOT NULL").cache()
+    span = closures.agg(F.min("start_date").alias("first"), F.max("end_date").alias("last")).first()
+    block = lambda day: F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / BLOCK_DAYS)
+    cut = closures.withColumn("block", F.explode(F.sequence(block(F.col("start_date")), block(F.col("end_date")))))
+    cut = bounded_broadcast(cut.select(F.col("calendar_code").alias("site"), "block", "period_id", "label", "closes_business", "start_date", "end_date"))
+    bound = lambda day: F.lit(None if day is None else day.isoformat()).cast("date")
+    rows = shipments.select("shipment_id", C.calendar_code("calendar_code").alias("code"), F.col("shipped_on").alias("sent"), F.col("delivered_on").alias("received"))
+    rows = rows.where("received IS NULL OR received >= sent").withColumns({
+        "from": F.greatest("sent", bound(span["first"])), "to": F.least("received", bound(span["last"]))}).where("code IS NOT NULL AND from <= to")
+    rows = rows.withColumn("at", F.explode(F.sequence(block(F.col("from")), block(F.col("to")))))
+    start, end = F.greatest("from", "start_date"), F.least("to", "end_date")
+    pairs = rows.join(cut, (F.col("code") == F.col("site")) & (F.col("at") == F.col("block")) & (F.col("from") <= F.col("end_date")) & (F.col("start_date") <= F.col("to")))
+    return pairs.where(F.col("at") == block(start)).select(
+        "shipment_id", "period_id", "label", "closes_business", start.alias("overlap_start"), end.alias("overlap_end"), (F.datediff(end, start) + 1).alias("overlap_days"))

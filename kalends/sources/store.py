@@ -86,6 +86,9 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, root: str, sor
     version = os.path.join(root, table, f"v{dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}")
     out = df.orderBy(sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(version)
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes != df.dtypes:
+        # Another schema can't be given to the table by its location alone; its former files stay where they are.
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_until_{os.path.basename(version).replace('-', '_')}")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {table}")

@@ -48,6 +48,16 @@ def test_write_calendar_twice_gives_same_table(spark, small_tables, scratch):
     assert dates == sorted(dates) and len(dates) == 36890
 
 
+def test_write_calendar_to_a_catalog_table(spark, small_tables):
+    name = "written_calendar"
+    spark.range(3).write.mode("overwrite").saveAsTable(name)
+    for _ in range(2):
+        assert tuple(jobs.write_calendar(spark, small_tables, target=name).first()) == (name, 36890)
+    stored = spark.table(name)
+    assert stored.columns == CALENDAR_COLUMN_NAMES and stored.count() == 36890
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_write_calendar_refuses_a_damaged_calendar(spark, scratch):
     cal = build_calendar(spark, "2024-01-01", "2024-01-31", "2024-01-15 12:00:00")
     damaged = cal.unionByName(cal.limit(1))
@@ -73,16 +83,15 @@ def test_refresh_and_extend_stored_calendar(spark, small_tables, scratch):
     assert extended.where("cal_date = date'2101-01-01'").first().is_holiday_season is True
 
 
-def test_calendar_from_requests_matches_single_builds(spark, small_tables):
-    many = jobs.calendar_from_requests(spark, small_tables)
+def test_calendar_from_requests_matches_single_builds(spark, small_tables, scratch):
+    jobs.calendar_from_requests(spark, small_tables).write.parquet(os.path.join(scratch, "calendars"))
+    many = spark.read.parquet(os.path.join(scratch, "calendars"))
     requests = read_table(spark, small_tables, "calendar_requests").collect()
     for r in requests:
         if r.start_date is None or r.end_date is None or r.as_of is None or r.start_date > r.end_date:
             assert many.where(F.col("request_id") == r.request_id).count() == 0
             continue
-        if r.corrected:
-            continue
-        one = build_calendar(spark, r.start_date, r.end_date, r.as_of)
+        one = build_calendar(spark, r.start_date, r.end_date, r.as_of, bool(r.corrected))
         got = many.where(F.col("request_id") == r.request_id).drop("request_id")
         assert got.exceptAll(one).count() == 0 and one.exceptAll(got).count() == 0, r.request_id
 
