@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import sys
-from typing import Iterable, Iterator
+from typing import Callable, Iterable, Iterator
 
 import duckdb
 import numpy as np
@@ -26,6 +26,8 @@ WORDS_A_QUERY = 50_000
 BYTES_A_QUERY = 1_000_000
 # A query contracts each word at most so often before it hands over its state, which bounds its memory on long words.
 STEPS_A_QUERY = 64
+# Tokens decoded by one query; longer texts are put together from several.
+TOKENS_A_QUERY = 200_000
 
 CONTRACT = f"""
 WITH RECURSIVE step(round, word, ids) AS (
@@ -45,9 +47,10 @@ WITH RECURSIVE step(round, word, ids) AS (
 SELECT word, arg_max(ids, round) AS ids, max(round) = {STEPS_A_QUERY} AS unfinished FROM step GROUP BY word
 """
 
+# All rows are put in order at once, which is quicker than ordering those of each text; one thread then keeps the order.
 JOIN_BYTES = """
-SELECT text, CASE WHEN count(hex) = count(*) THEN unhex(string_agg(hex, '' ORDER BY spot)) END AS bytes
-FROM (SELECT text, unnest(ids) AS id, generate_subscripts(ids, 1) AS spot FROM texts) LEFT JOIN vocabulary USING (id)
+SELECT text, CASE WHEN count(hex) = count(*) THEN unhex(string_agg(hex, '')) END AS bytes
+FROM (SELECT text, hex FROM tokens LEFT JOIN vocabulary USING (id) ORDER BY spot)
 GROUP BY text
 """
 
@@ -72,6 +75,10 @@ class Codec:
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.kept: dict[str, bytes] = {}  # ids as 32-bit numbers
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self.tables: set[str] = set()
+
+    def _merges(self) -> dict:
+        """Each pair of tokens that joins to another one."""
         ranks = self.ranks
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -79,11 +86,17 @@ class Codec:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self._table("merges", dict(zip(("first", "second", "merged"), (pa.array(c, pa.int32()) for c in zip(*merges)))))
-        self._table("vocabulary", {"id": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]})
+        return dict(zip(("first", "second", "merged"), (pa.array(c, pa.int32()) for c in zip(*merges))))
+
+    def _vocabulary(self) -> dict:
+        return {"id": pa.array(self.ranks.values(), pa.int32()), "hex": [token.hex() for token in self.ranks]}
 
-    def _table(self, name: str, columns: dict) -> None:
-        self.db.register("columns", pa.table(columns))
+    def _need(self, name: str, columns: Callable[[], dict]) -> None:
+        """Stores table ``name`` when it is first used: a worker mostly either encodes or decodes."""
+        if name in self.tables:
+            return
+        self.tables.add(name)
+        self.db.register("columns", pa.table(columns()))
         self.db.execute(f"CREATE TABLE {name} AS FROM columns")
         self.db.unregister("columns")
 
@@ -95,6 +108,7 @@ class Codec:
 
     def _merge(self, words: list[str]) -> None:
         """Encodes new ``words``.  A word that is itself a token keeps that token."""
+        self._need("merges", self._merges)
         open_words, raw_words = [], []
         for word in words:
             raw = word.encode()
@@ -132,9 +146,16 @@ class Codec:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null where an id is none of the vocabulary's."""
-        table = pa.table({"text": pa.array(range(len(ids)), pa.int32()), "ids": ids})
-        found = dict(zip(*(column.to_pylist() for column in self._run(JOIN_BYTES, "texts", table).columns)))
-        return pa.array([found.get(at, b"") for at in range(len(ids))], pa.binary())
+        self._need("vocabulary", self._vocabulary)
+        values = ids.flatten()
+        owner = np.repeat(np.arange(len(ids)), ids.value_lengths().to_numpy())
+        found: list = [b""] * len(ids)
+        for at in range(0, len(values), TOKENS_A_QUERY):
+            part = slice(at, at + TOKENS_A_QUERY)
+            tokens = pa.table({"text": owner[part], "spot": np.arange(len(owner[part])), "id": values[part]})
+            for text, raw in zip(*(column.to_pylist() for column in self._run(JOIN_BYTES, "tokens", tokens).columns)):
+                found[text] = None if found[text] is None or raw is None else found[text] + raw
+        return pa.array(found, pa.binary())
 
 
 codec = once(Codec)
@@ -144,7 +165,7 @@ def encode(text: Column, path: str) -> Column:
     """The token ids of ``text`` by the rank file at ``path``, as an array of int.
 
     Each piece of the split pattern is merged by itself, and no special tokens
-    are added or recognised.  Null and empty texts have an empty array.
+    are added or recognised.  Null and empty texts have an empty array, and very long texts are encoded whole.
     """
 
     @F.arrow_udf("array<int>")
@@ -152,6 +173,7 @@ def encode(text: Column, path: str) -> Column:
         for texts in batches:
             parts = [codec(path).encode(texts[at : at + 500].to_pylist()) for at in range(0, len(texts), 500)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        codec.forget()  # the worker may live on for other work
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -167,5 +189,6 @@ def decode(ids: Column, path: str) -> Column:
         for lists in batches:
             parts = [codec(path).decode(lists[at : at + 200]) for at in range(0, len(lists), 200)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+        codec.forget()
 
     return joined(F.coalesce(ids, F.array().cast("array<int>")))

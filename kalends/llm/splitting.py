@@ -39,7 +39,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def once(load: Callable) -> Callable:
-    """``load(path)`` kept for the life of a worker process."""
+    """``load(path)`` kept for the life of a worker process, or until ``forget()``."""
     kept: dict = {}
 
     def loaded(path: str):
@@ -47,4 +47,5 @@ def once(load: Callable) -> Callable:
             kept[path] = load(path)
         return kept[path]
 
+    loaded.forget = kept.clear
     return loaded
