@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept and returns them with
 the columns of ``documents``; the last returns token ids.  ``run`` stores what
 every stage returns, so a lost executor costs one stage's work at most.
+
+Null texts count as empty ones in every stage.  Rows that repeat an id share one
+fate where documents are left out by id.  An empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kalends.llm import benchmark_leaks, byte_bpe, near_duplicates, quality, surrogates
-from kalends.llm.jobs import held_out, read
+from kalends.llm.jobs import held_out, read, surrogate_key
 from kalends.llm.splitting import vocabulary_path
 from kalends.operators.attach import bounded_broadcast
 from kalends.sources.store import run_dir
@@ -37,7 +40,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data in the texts by made-up data of the same kind."""
-    replaced = surrogates.replace_personal_data(docs, key=spark.conf.get("kalends.surrogate.key", "kalends"))
+    replaced = surrogates.replace_personal_data(docs, key=surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

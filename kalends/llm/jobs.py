@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,9 +118,14 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.group_documents(read(spark, tables_dir, "documents"))
 
 
-def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: str = "kalends") -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that replacements are drawn with: the session's ``kalends.surrogate.key``, or a random one for this run."""
+    return spark.conf.get("kalends.surrogate.key", None) or secrets.token_hex(16)
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by made-up data of the same kind."""
-    return surrogates.replace_personal_data(read(spark, tables_dir, "documents"), key)
+    return surrogates.replace_personal_data(read(spark, tables_dir, "documents"), surrogate_key(spark))
 
 
 def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,3 +16,18 @@ def test_pipeline_stages(spark, small_tables):
     ids = {r.doc_id for r in out}
     leaks = {r.doc_id for r in jobs.benchmark_leaks_in_documents(spark, small_tables).collect()}
     assert len(ids) == len(out) and ids <= kept - leaks and len(ids) > 0.6 * docs.count()
+
+
+def test_odd_and_empty_documents(spark, odd_tables, scratch):
+    # Made up for the test: every column null, empty texts, repeated rows and ids.
+    odd = spark.read.parquet(f"{odd_tables}/documents.parquet").limit(200)
+    strange = spark.createDataFrame([(None,) * 5, (-1, None, None, None, None), (-2, "", "en", "a", 0), (-2, "", "en", "a", 0), (-3, "Ordinary words.", "en", "a", 15)], odd.schema)
+    for name, docs in (("odd", odd.union(strange)), ("empty", odd.limit(0))):
+        folder = f"{scratch}/{name}"
+        docs.write.parquet(f"{folder}/documents.parquet")
+        for table in ("benchmark", "labels"):
+            rows = spark.read.parquet(f"{odd_tables}/{table}.parquet")
+            (rows if name == "odd" else rows.limit(0)).write.parquet(f"{folder}/{table}.parquet")
+        found = corpus_pipeline.run(spark, folder)
+        assert found.where("NOT decodes").count() == 0
+        assert (found.count() > 0) == (name == "odd")
