@@ -42,7 +42,7 @@ def business_years(rules: DataFrame, closures: DataFrame) -> DataFrame:
     ``rules`` are valid rules and ``closures`` closed days per code.  ``closed`` has
     the year's closed weekdays in order; ``skips`` tells for each how many open
     weekdays come before it; ``before`` counts the business days of all earlier
-    years and ``days`` those of the year.
+    years and ``days`` those of the year.  The table is cached, as jobs join it several times.
     """
     spark = rules.sparkSession
     own = rule_table_holidays(rules.where("closes_business"), D.MIN_DATE, D.MAX_DATE).select("calendar_code", "cal_date")
@@ -61,12 +61,12 @@ def business_years(rules: DataFrame, closures: DataFrame) -> DataFrame:
         "calendar_code", "year", "closed",
         F.transform("closed", lambda day, at: (weekdays_through(day) - weekdays_through(first) + D.is_weekday(first).cast("int") - at - 1).cast("int")).alias("skips"),
         F.coalesce(F.sum("days").over(earlier), F.lit(0)).alias("before"), F.col("days").cast("long").alias("days"),
-    )
+    ).cache()
 
 
 def with_own_calendar(df: DataFrame, years: DataFrame, code: str, out: str = "calendar") -> DataFrame:
     """Adds ``out``: the normalised ``code`` if ``years`` knows it, else ``DEFAULT_CODE``."""
-    known = bounded_broadcast(years.where("year = 1").select(F.col("calendar_code").alias("__known")))
+    known = bounded_broadcast(years.where("year = 1").select(F.col("calendar_code").alias("__known")), years.count())
     return df.join(known, C.calendar_code(code) == F.col("__known"), "left").withColumn(out, F.coalesce("__known", F.lit(DEFAULT_CODE))).drop("__known")
 
 
@@ -77,7 +77,7 @@ def with_business_count(df: DataFrame, years: DataFrame, calendar: str, date: st
     """
     side = years.select(*[F.col(c).alias(f"__{c}") for c in ("calendar_code", "year", "closed", "before")])
     d = F.col(date)
-    joined = df.join(bounded_broadcast(side), (F.col(calendar) == F.col("__calendar_code")) & (F.year(d) == F.col("__year")), "left")
+    joined = df.join(bounded_broadcast(side, years.count()), (F.col(calendar) == F.col("__calendar_code")) & (F.year(d) == F.col("__year")), "left")
     columns = {out: (F.col("__before") + _weekday_of_year(d) - F.size(F.filter("__closed", lambda day: day <= d))).cast("long")}
     if is_open:
         columns[is_open] = D.is_weekday(d) & ~F.array_contains("__closed", d)
@@ -90,7 +90,8 @@ def with_business_date(df: DataFrame, years: DataFrame, calendar: str, number: s
     side = years.where("days > 0").select(*[F.col(c).alias(f"__{c}") for c in ("calendar_code", "year", "skips", "before", "days")], F.explode(blocks).alias("__block"))
     n = F.col(number)
     same = (F.col(calendar) == F.col("__calendar_code")) & (F.floor(n / BLOCK) == F.col("__block"))
-    joined = df.join(bounded_broadcast(side), same & (n > F.col("__before")) & (n <= F.col("__before") + F.col("__days")), "left")
+    # The 262 business days that a year can have lie in three blocks at most.
+    joined = df.join(bounded_broadcast(side, 3 * years.count()), same & (n > F.col("__before")) & (n <= F.col("__before") + F.col("__days")), "left")
     # The weekday of the year that is the wanted open one, and its date.
     first = F.make_date("__year", F.lit(1), F.lit(1))
     ahead = n - F.col("__before")

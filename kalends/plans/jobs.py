@@ -498,7 +498,7 @@ def business_day_of_month_by_code(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _business_years(spark, tables_dir):
-    return business_years(_valid_rules(spark, tables_dir), _closure_days(spark, tables_dir)).cache()
+    return business_years(_valid_rules(spark, tables_dir), _closure_days(spark, tables_dir))
 
 
 def business_day_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

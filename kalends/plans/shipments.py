@@ -27,7 +27,7 @@ def shipment_sla(shipments: DataFrame, rules: DataFrame, closures: DataFrame, ke
     'invalid' (delivered before shipped), 'on_time', 'late' or 'unknown'
     (no promise).
     """
-    years = business_years(rules, closures).cache()
+    years = business_years(rules, closures)
     rows = with_own_calendar(shipments, years, "calendar_code", "__calendar")
     rows = with_business_count(rows, years, "__calendar", "shipped_on", "__shipped")
     rows = with_business_count(rows, years, "__calendar", "delivered_on", "__delivered")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kalends.functions.holidays import DEFAULT_RULES, HolidayRule
-from kalends.operators.code_business_days import business_years, with_business_count, with_business_date, with_own_calendar
+from kalends.operators.code_business_days import with_business_count, with_business_date, with_own_calendar
 from kalends.plans import jobs
 from kalends.plans import rules as RU
 from kalends.plans.requests import calendar_from_requests, roll_calendars_forward
@@ -56,7 +56,7 @@ def calendars(spark, tables):
 
 @pytest.fixture(scope="module")
 def years(spark, small_tables):
-    return jobs._business_years(spark, small_tables).cache()
+    return jobs._business_years(spark, small_tables)
 
 
 def test_counts_and_dates_equal_a_scan(spark, small_tables, years):
