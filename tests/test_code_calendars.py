@@ -205,3 +205,26 @@ def test_rolled_calendars_equal_a_fresh_build(spark):
     first = content(rolled)
     assert first == content(fresh)
     assert content(roll_calendars_forward(rolled, requests, "2025-03-03 08:00:00", "2025-02-28")) == first
+
+
+def test_business_days_numbered_per_code_and_month(spark, small_tables):
+    months = defaultdict(list)
+    for r in jobs._calendar_by_code(spark, small_tables).where("is_business_day AND year(cal_date) < 2018").collect():
+        months[r.calendar_code, r.cal_date.replace(day=1)].append(r.cal_date)
+    expected = {(code, day, n + 1, len(days) - n - 1) for (code, _), days in months.items() for n, day in enumerate(sorted(days))}
+    found = jobs.business_day_of_month_by_code(spark, small_tables).where("year(cal_date) < 2018").collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_service_levels_per_code_and_year(spark, tiny_tables):
+    status = {r.shipment_id: r.status for r in jobs.shipment_sla(spark, tiny_tables).collect()}
+    counts = defaultdict(lambda: defaultdict(int))
+    for s in read_table(spark, tiny_tables, "shipments").collect():
+        counts[norm(s.calendar_code), s.shipped_on.year][status[s.shipment_id]] += 1
+    found = jobs.shipment_sla_by_code_year(spark, tiny_tables).collect()
+    assert len(found) == len(counts)
+    for r in found:
+        own = counts[r.calendar_code, r.ship_year]
+        done = own["on_time"] + own["late"]
+        assert (r.shipments, r.delivered, r.on_time, r.late, r.in_transit) == (sum(own.values()), done, own["on_time"], own["late"], own["in_transit"])
+        assert r.on_time_rate == (own["on_time"] / done if done else None)
