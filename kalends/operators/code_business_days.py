@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kalends.functions import codes as C
 from kalends.functions import dates as D
+from kalends.functions.holidays import holiday_flags
 from kalends.operators.attach import bounded_broadcast
 from kalends.operators.business_days import closing_days_by_year, weekdays_through
 from kalends.operators.holidays import rule_table_holidays
@@ -100,3 +101,25 @@ def with_business_date(df: DataFrame, years: DataFrame, calendar: str, number: s
     monday = F.when(start > 4, D.day_number(first) + 7 - start).otherwise(D.day_number(first) - start)
     place = weekday + F.when(start > 4, 0).otherwise(start)
     return joined.withColumn(out, D.from_day_number((monday + F.floor(place / 5) * 7 + F.pmod(place, F.lit(5))).cast("int"))).drop(*side.columns)
+
+
+def with_code_flags(df: DataFrame, rules: DataFrame, closures: DataFrame, code: str, date: str) -> DataFrame:
+    """Adds ``is_holiday``, ``is_closed`` and ``is_business_day`` of ``date`` on the calendar of ``code``, for any date.
+
+    A code's own holidays and closed days are gathered into one row per code and year, so
+    rows of ``df`` never multiply.  All three are NULL where the date or the code is.
+    """
+    own = rule_table_holidays(rules, D.MIN_DATE, D.MAX_DATE).select("calendar_code", "cal_date", "closes_business", F.lit(False).alias("closure"))
+    own = own.unionByName(closures.where("closes_business").select("calendar_code", "cal_date", "closes_business", F.lit(True).alias("closure")))
+    days = lambda kept: F.collect_set(F.when(kept, F.col("cal_date")))
+    side = own.where("calendar_code IS NOT NULL").groupBy(F.col("calendar_code").alias("__code"), F.year("cal_date").alias("__year")).agg(
+        days(~F.col("closure")).alias("__holidays"), days(F.col("closure")).alias("__closures"), days(F.col("closes_business")).alias("__shut"))
+    d, own_code = F.col(date), C.calendar_code(code)
+    joined = df.join(bounded_broadcast(side), (own_code == F.col("__code")) & (F.year(d) == F.col("__year")), "left")
+    flags, known = holiday_flags(d), own_code.isNotNull() & d.isNotNull()
+    among = lambda column: F.coalesce(F.array_contains(column, d), F.lit(False))
+    return joined.withColumns({
+        "is_holiday": F.when(known, F.coalesce(flags["is_holiday"], F.lit(False)) | among("__holidays")),
+        "is_closed": F.when(known, among("__closures")),
+        "is_business_day": F.when(known, D.is_weekday(d) & ~flags["closes_business"] & ~among("__shut")),
+    }).drop(*side.columns)

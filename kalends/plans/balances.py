@@ -14,6 +14,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kalends.functions import codes as C
 from kalends.functions import dates as D
 from kalends.functions.holidays import holiday_flags
 from kalends.plans.reports import business_days_per_month
@@ -106,3 +107,35 @@ def average_daily_balances(daily: DataFrame) -> DataFrame:
     totals = parts.groupBy("account_id", "month_start", "currency").agg(
         F.sum(days).alias("days"), F.sum(F.col("balance") * days).cast("decimal(28,2)").alias("balance_sum"))
     return totals.withColumn("average_balance", F.col("balance_sum").cast("double") / F.col("days"))
+
+
+def reconcile_balances(daily: DataFrame, facts: DataFrame) -> DataFrame:
+    """How far each change between an account's neighbouring balances is explained by the amounts posted in between.
+
+    ``daily`` is :func:`latest_daily_balances` and ``facts`` the clean ledger rows.
+    Postings are summed per account, currency and day first, so an account has at
+    most two rows per calendar day however many entries it holds.  Running totals
+    over these days then give the sum between any two balances.
+    """
+    postings = facts.where("account_id IS NOT NULL AND currency IS NOT NULL").groupBy("account_id", "currency", F.col("posting_date").alias("cal_date"))
+    postings = postings.agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(28,2)").alias("sum"))
+    opened = daily.select("account_id", F.upper(C.strip("currency")).alias("currency"), "cal_date", "balance", F.lit(True).alias("has_balance"))
+    account = Window.partitionBy("account_id", "currency")
+    # A day's postings come before its balance, which includes them.
+    through = account.orderBy("cal_date", F.col("has_balance").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    days = opened.unionByName(postings, allowMissingColumns=True).select("account_id", "currency", "cal_date", "balance", "has_balance", F.sum("n").over(through).alias("n"), F.sum("sum").over(through).alias("sum"))
+    following = lambda column: F.lead(column).over(account.orderBy("cal_date"))
+    pairs = days.where("has_balance").withColumns({"closing_date": following("cal_date"), "closing_balance": following("balance"), "next_n": following("n"), "next_sum": following("sum")})
+    since = lambda after, before: F.coalesce(F.col(after), F.lit(0)) - F.coalesce(F.col(before), F.lit(0))
+    pairs = pairs.where("closing_date IS NOT NULL").withColumn("posted", since("next_sum", "sum").cast("decimal(28,2)"))
+    pairs = pairs.withColumn("difference", (F.col("closing_balance") - F.col("balance") - F.col("posted")).cast("decimal(28,2)"))
+    return pairs.select(
+        "account_id", "currency", F.col("cal_date").alias("opening_date"), "closing_date", F.col("balance").alias("opening_balance"), "closing_balance",
+        since("next_n", "n").cast("long").alias("entries"), "posted", "difference", (F.col("difference") == 0).alias("is_reconciled"))
+
+
+def postings_without_balances(daily: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows of ``facts`` that lie between no two balances of their account and currency."""
+    spans = daily.groupBy(F.col("account_id").alias("__account"), F.upper(C.strip("currency")).alias("__currency")).agg(F.min("cal_date").alias("__first"), F.max("cal_date").alias("__last"))
+    covered = (F.col("posting_date") > F.col("__first")) & (F.col("posting_date") <= F.col("__last"))
+    return facts.join(spans, (F.col("account_id") == F.col("__account")) & (F.col("currency") == F.col("__currency")) & covered, "left_anti")

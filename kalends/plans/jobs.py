@@ -14,11 +14,12 @@ from typing import Optional
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kalends.functions import codes as C
 from kalends.operators import attributes as A
 from kalends.operators import holidays as H
 from kalends.operators.attach import attach_calendar
 from kalends.operators.business_days import with_adjacent_business_days as adjacent_days
-from kalends.operators.code_business_days import business_years
+from kalends.operators.code_business_days import business_years, with_code_flags
 from kalends.operators.seasons import with_holiday_season as season_flags
 from kalends.plans import balances as B
 from kalends.plans import calendar as CAL
@@ -27,6 +28,7 @@ from kalends.plans import ledger as L
 from kalends.plans import reports as R
 from kalends.plans import rules as RU
 from kalends.plans import shipments as SH
+from kalends.plans.forecasts import forecast_daily_entries as _forecast_daily_entries
 from kalends.plans.requests import calendar_from_requests as _calendar_from_requests
 from kalends.plans.requests import request_parameters, request_quarantine
 from kalends.plans.requests import roll_calendars_forward as _roll_calendars_forward
@@ -37,7 +39,7 @@ from kalends.sources.spine import date_spine as _date_spine
 from kalends.sources.store import publish_table, read_if_exists, replace_folder, run_dir, work_dir
 from kalends.sources.tables import read_stream, read_table
 from kalends.streaming import activity as S
-from kalends.streaming.sinks import read_upserts
+from kalends.streaming.sinks import read_merged
 
 # The standing requests for the default 2000-2100 calendar, in default and corrected mode.
 DEFAULT_REQUEST = 6700015485863
@@ -385,6 +387,10 @@ def approx_settlement_lag_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     return L.approx_settlement_lag_quantiles(_ledger(spark, tables_dir))
 
 
+def forecast_daily_entries(spark: SparkSession, tables_dir: str, cutoff: str = "2025-12-31") -> DataFrame:
+    return _forecast_daily_entries(_ledger(spark, tables_dir), dt.date.fromisoformat(cutoff))
+
+
 # ---------------------------------------------------------------- balances
 
 def latest_daily_balances(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
@@ -407,6 +413,14 @@ def average_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.average_daily_balances(B.latest_daily_balances(read_table(spark, tables_dir, "daily_balances")))
 
 
+def reconcile_balances(spark: SparkSession, tables_dir: str, uncovered: Optional[str] = None) -> DataFrame:
+    """Balance changes against postings; postings that no pair of balances covers are written to ``uncovered``."""
+    daily = B.latest_daily_balances(read_table(spark, tables_dir, "daily_balances"))
+    facts = L.ledger_facts(_ledger(spark, tables_dir))
+    B.postings_without_balances(daily, facts).write.mode("overwrite").parquet(uncovered or f"{run_dir(spark, 'reconcile_balances')}/uncovered")
+    return B.reconcile_balances(daily, facts)
+
+
 # ---------------------------------------------------------------- rules, closures, per-code calendars
 
 def _rules_log(spark, tables_dir):
@@ -487,6 +501,11 @@ def ledger_business_day_by_code(spark: SparkSession, tables_dir: str) -> DataFra
     return out.select("entry_id", "posting_date", "calendar_code", "is_holiday", "is_closed", "is_business_day")
 
 
+def ledger_value_date_business_day_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = with_code_flags(_ledger(spark, tables_dir), _valid_rules(spark, tables_dir), _closure_days(spark, tables_dir), "calendar_code", "value_date")
+    return out.select("entry_id", "value_date", C.calendar_code("calendar_code").alias("calendar_code"), "is_holiday", "is_closed", "is_business_day")
+
+
 def month_end_close_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.month_end_close_by_code(
         _ledger(spark, tables_dir), _valid_rules(spark, tables_dir), _closure_days(spark, tables_dir)
@@ -535,6 +554,11 @@ def shipment_sla_by_code_year(spark: SparkSession, tables_dir: str) -> DataFrame
     return SH.shipment_sla_by_code_year(_shipment_sla(spark, tables_dir, "calendar_code", "shipped_on"))
 
 
+def shipment_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sla = _shipment_sla(spark, tables_dir, "calendar_code", "shipped_on", "delivered_on")
+    return SH.shipment_backlog(sla, _business_years(spark, tables_dir))
+
+
 def shipments_hit_by_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SH.shipments_hit_by_closures(read_table(spark, tables_dir, "shipments"), read_table(spark, tables_dir, "closure_periods"))
 
@@ -560,15 +584,17 @@ def stream_attach_calendar(spark: SparkSession, tables_dir: str, target: Optiona
 
 
 def stream_dedup_events(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
-    sink, ck = _stream_run(spark, "stream_dedup_events", target)
-    S.start_dedup_events(read_stream(spark, tables_dir, "activity_stream"), sink, ck).awaitTermination()
-    return read_upserts(spark, sink, ["event_id"])
+    return _first_deliveries(spark, tables_dir, "stream_dedup_events", target)
 
 
 def _first_deliveries(spark, tables_dir, job, target):
     sink, ck = _stream_run(spark, job, target)
     S.start_dedup_events(read_stream(spark, tables_dir, "activity_stream"), sink, ck).awaitTermination()
-    return read_upserts(spark, sink, ["event_id"])
+    return read_merged(spark, sink, S.first_deliveries)
+
+
+def stream_machine_runs(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
+    return S.machine_runs_view(_first_deliveries(spark, tables_dir, "stream_machine_runs", target))
 
 
 def stream_site_daily_activity(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
@@ -591,6 +617,6 @@ def stream_windowed_readings(spark: SparkSession, tables_dir: str, target: Optio
 
 def stream_ledger_daily_totals(spark: SparkSession, tables_dir: str, target: Optional[str] = None) -> DataFrame:
     sink, ck = _stream_run(spark, "stream_ledger_daily_totals", target)
-    S.start_ledger_daily_totals(read_stream(spark, tables_dir, "ledger_entries"), sink, ck).awaitTermination()
-    return S.ledger_daily_totals_view(read_upserts(spark, sink, ["posting_date"]))
+    S.start_ledger_entries(read_stream(spark, tables_dir, "ledger_entries"), sink, ck).awaitTermination()
+    return S.ledger_daily_totals_view(read_merged(spark, sink, S.first_copies))
 

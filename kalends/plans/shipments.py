@@ -8,15 +8,17 @@ shipments are never shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import codes as C
+from kalends.functions import dates as D
 from kalends.operators.attach import bounded_broadcast
 from kalends.operators.code_business_days import business_years, with_business_count, with_business_date, with_own_calendar
-from kalends.plans.rules import closure_periods_checked
+from kalends.plans.rules import CODE_RANGE_END, CODE_RANGE_START, closure_periods_checked
 
 
 def shipment_sla(shipments: DataFrame, rules: DataFrame, closures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -94,3 +96,27 @@ def shipments_hit_by_closures(shipments: DataFrame, periods: DataFrame) -> DataF
     pairs = rows.join(cut, (F.col("code") == F.col("site")) & (F.col("at") == F.col("block")) & (F.col("from") <= F.col("end_date")) & (F.col("start_date") <= F.col("to")))
     return pairs.where(F.col("at") == block(start)).select(
         "shipment_id", "period_id", "label", "closes_business", start.alias("overlap_start"), end.alias("overlap_end"), (F.datediff(end, start) + 1).alias("overlap_days"))
+
+
+def shipment_backlog(sla: DataFrame, years: DataFrame, start: dt.date = CODE_RANGE_START, end: dt.date = CODE_RANGE_END) -> DataFrame:
+    """Shipments under way, and those of them overdue, per calendar code and day in [start, end].
+
+    ``sla`` keeps ``calendar_code``, ``shipped_on`` and ``delivered_on``.  Each shipment adds one on
+    the day that it sets out or falls due and takes it back on delivery.  These changes are summed
+    per code and day before running totals are taken, so no shipment makes a row per day under way.
+    """
+    valid = sla.where("status <> 'invalid'").withColumn("calendar_code", C.calendar_code("calendar_code"))
+    first, delivered = D.date_lit(start), F.col("delivered_on")
+    late_from = F.when(F.col("due_date").isNotNull(), F.greatest("shipped_on", "due_date"))
+    change = lambda day, sent, due: F.struct(F.greatest(day, first).alias("cal_date"), F.lit(sent).alias("open"), F.lit(due).alias("overdue"))
+    both = lambda since, sent, due: F.when(since.isNotNull() & (delivered.isNull() | (delivered > since)), F.array(
+        change(since, sent, due), F.when(delivered.isNotNull(), change(delivered, -sent, -due))))
+    none = F.array().cast("array<struct<cal_date:date,open:int,overdue:int>>")
+    changes = F.concat(F.coalesce(both(F.col("shipped_on"), 1, 0), none), F.coalesce(both(late_from, 0, 1), none))
+    moved = valid.select("calendar_code", F.explode(changes).alias("change")).where("change IS NOT NULL").select("calendar_code", "change.*").where(F.col("cal_date") <= D.date_lit(end))
+    days = valid.select("calendar_code").distinct().select("calendar_code", F.explode(F.sequence(first, D.date_lit(end))).alias("cal_date"), F.lit(0).alias("open"), F.lit(0).alias("overdue"))
+    totals = days.unionByName(moved).groupBy("calendar_code", "cal_date").agg(F.sum("open").alias("open"), F.sum("overdue").alias("overdue"))
+    so_far = Window.partitionBy("calendar_code").orderBy("cal_date").rowsBetween(Window.unboundedPreceding, 0)
+    totals = totals.select("calendar_code", "cal_date", F.sum("open").over(so_far).alias("open_shipments"), F.sum("overdue").over(so_far).alias("overdue_shipments"))
+    totals = with_business_count(with_own_calendar(totals, years, "calendar_code", "__calendar"), years, "__calendar", "cal_date", "__passed", "is_business_day")
+    return totals.select("calendar_code", "cal_date", "is_business_day", "open_shipments", "overdue_shipments")

@@ -2,18 +2,16 @@
 
 Every job reads its source as a file stream, keeps its progress in a checkpoint
 folder and writes a sink that survives restarts without lost or doubled output:
-appends go to a file sink (exactly once by its commit log), updates of
-aggregates go to an upsert log (:mod:`kalends.streaming.sinks`).
-
-Repeated deliveries are merged by one stateful aggregation keyed by the event
-(:func:`start_dedup_events`), which keeps each event's first delivery and its
-delivery count; the site, lateness and badge-in reports are views over that
-upserted per-event table.  No watermark bounds that state: the sources promise
-nothing about how late a repeat may come, and results must count each event
-exactly once.  The state
-store is partitioned by key over the shuffle partitions (use the RocksDB
-provider for large state).  Calendar attributes are either a stream-static
-broadcast join with a prebuilt calendar or pure expressions.
+appends go to a file sink (exactly once by its commit log), rows merged by key go
+to a log of batches (:mod:`kalends.streaming.sinks`).
+
+Repeated deliveries are merged by event in such a log (:func:`start_dedup_events`),
+which keeps each event's first delivery and its delivery count; the site, lateness,
+badge-in and machine-run reports are views over that per-event table, so late events
+correct them.  The sources promise nothing about how late a repeat may come.  What
+was seen is therefore remembered in storage, not in the stream's state.  Calendar
+attributes are either a stream-static broadcast join with a prebuilt calendar or
+pure expressions.
 
 ``start_*`` functions start a query and return it; callers decide the trigger
 (``available_now=True`` processes what is there and stops).
@@ -23,16 +21,17 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kalends.functions import codes as C
 from kalends.functions import dates as D
-from kalends.functions.holidays import holiday_flags
+from kalends.functions.holidays import holiday_flags, is_business_day
 from kalends.operators.attach import attach_calendar
+from kalends.operators.business_days import closing_days_by_year, with_business_day_number
 from kalends.sources.spine import DEFAULT_END, DEFAULT_START
-from kalends.streaming.sinks import upsert_log
+from kalends.streaming.sinks import merged_log
 
 CALENDAR_STREAM_COLUMNS = ["date_key", "is_business_day", "holiday_name", "is_holiday_season"]
 
@@ -102,29 +101,40 @@ def start_windowed_readings(
     return _trigger(writer, available_now, interval).start(sink)
 
 
-# ---------------------------------------------------------------- stateful, upserted
+# ---------------------------------------------------------------- merged by key
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per event with the values and time of its first delivery and the number of deliveries."""
+    values = ["device_id", "site_code", "event_ts", "event_kind", "reading"]
+    merged = rows.groupBy("event_id").agg(
+        F.min_by(F.struct(*values), F.col("first_received_ts")).alias("e"),
+        F.min("first_received_ts").alias("first_received_ts"), F.sum("deliveries").alias("deliveries"),
+    )
+    return merged.select("event_id", "e.*", "first_received_ts", "deliveries")
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One row per ledger entry; re-sent copies are identical."""
+    return rows.groupBy("entry_id").agg(F.min(F.struct("posting_date", "amount")).alias("e")).select("entry_id", "e.*")
 
-def _start_upserts(agg: DataFrame, sink: str, checkpoint: str, available_now: bool, interval: Optional[str]):
-    writer = agg.writeStream.outputMode("update").foreachBatch(upsert_log(sink)).option("checkpointLocation", checkpoint)
+
+def _start_merging(rows: DataFrame, merge, sink: str, checkpoint: str, available_now: bool, interval: Optional[str]):
+    writer = rows.writeStream.foreachBatch(merged_log(sink, merge)).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
 def start_dedup_events(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                        interval: Optional[str] = None) -> StreamingQuery:
-    """One row per event with its first arrival time and number of deliveries (keys: event_id)."""
-    first = F.min_by(F.struct("device_id", "site_code", "event_ts", "event_kind", "reading"), F.col("received_ts"))
-    agg = events.groupBy("event_id").agg(
-        first.alias("e"), F.min("received_ts").alias("first_received_ts"), F.count(F.lit(1)).alias("deliveries")
-    ).select("event_id", "e.*", "first_received_ts", "deliveries")
-    return _start_upserts(agg, sink, checkpoint, available_now, interval)
+    """Keeps :func:`first_deliveries` of the events read so far."""
+    rows = events.select("event_id", "device_id", "site_code", "event_ts", "event_kind", "reading",
+                         F.col("received_ts").alias("first_received_ts"), F.lit(1).cast("long").alias("deliveries"))
+    return _start_merging(rows, first_deliveries, sink, checkpoint, available_now, interval)
 
 
-def start_ledger_daily_totals(ledger: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                              interval: Optional[str] = None) -> StreamingQuery:
-    """Distinct entries and exact amount per posting day (keys: posting_date)."""
-    rows = ledger.dropDuplicates(["entry_id"]).where(F.col("posting_date").isNotNull())
-    agg = rows.groupBy("posting_date").agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("total_amount"))
-    return _start_upserts(agg, sink, checkpoint, available_now, interval)
+def start_ledger_entries(ledger: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                         interval: Optional[str] = None) -> StreamingQuery:
+    """Keeps :func:`first_copies` of the ledger rows read so far."""
+    return _start_merging(ledger.select("entry_id", "posting_date", "amount"), first_copies, sink, checkpoint, available_now, interval)
 
 
 # ---------------------------------------------------------------- reading the sinks
@@ -132,7 +142,7 @@ def start_ledger_daily_totals(ledger: DataFrame, sink: str, checkpoint: str, ava
 def site_daily_activity_view(events: DataFrame) -> DataFrame:
     """Distinct events and mean finite reading per site, event day and kind, with the day's business flag.
 
-    ``events`` is the per-event table of :func:`start_dedup_events` (one row per
+    ``events`` is the per-event table of :func:`first_deliveries` (one row per
     event, attributes of its first delivery).
     """
     rows = events.select(
@@ -175,7 +185,42 @@ def off_day_badge_ins_view(events: DataFrame) -> DataFrame:
     )
 
 
-def ledger_daily_totals_view(upserts: DataFrame) -> DataFrame:
-    return upserts.select(
+def ledger_daily_totals_view(entries: DataFrame) -> DataFrame:
+    """Number and exact amount of the entries per posting day; ``entries`` has one row per entry."""
+    totals = entries.where("posting_date IS NOT NULL").groupBy("posting_date").agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("total_amount"))
+    return totals.select(
         "posting_date", default_business_day(F.col("posting_date")).alias("is_business_day"), "entries", "total_amount"
     )
+
+
+def machine_runs_view(events: DataFrame) -> DataFrame:
+    """Runs of machines: each start that is directly followed by a stop, with the time that falls on non-business days.
+
+    Events are put in order per device and day.  The last event of a day meets the
+    first of the device's next day with events, so a busy device is spread over
+    its days.
+    """
+    kind = F.lower("event_kind")
+    points = events.where(kind.isin("machine_start", "machine_stop")).select(
+        "device_id", F.to_date("event_ts").alias("day"), F.struct("event_ts", "event_id", (kind == "machine_start").alias("starts")).alias("a"))
+    inside = points.select("device_id", "a", F.lead("a").over(Window.partitionBy("device_id", "day").orderBy("a")).alias("b"))
+    days = points.groupBy("device_id", "day").agg(F.min("a").alias("first"), F.max("a").alias("last"))
+    across = days.select("device_id", F.col("last").alias("a"), F.lead("first").over(Window.partitionBy("device_id").orderBy("day")).alias("b"))
+    runs = inside.unionByName(across).where("a.starts AND NOT b.starts").select(
+        F.col("a.event_id").alias("start_event_id"), F.col("b.event_id").alias("stop_event_id"), "device_id",
+        F.col("a.event_ts").alias("started_at"), F.col("b.event_ts").alias("stopped_at"))
+
+    # Business time before a moment: whole business days before its day, and the time of day if that is one too.
+    table = closing_days_by_year(events.sparkSession)
+    micros = lambda since, until: F.timestamp_diff("MICROSECOND", since, until)
+    for moment in ("started_at", "stopped_at"):
+        day = F.to_date(moment)
+        is_open = is_business_day(day)
+        runs = with_business_day_number(runs, day, f"__{moment}", table).withColumn(
+            f"__{moment}", (F.col(f"__{moment}") - is_open.cast("int")) * 86_400_000_000
+            + F.when(is_open, micros(day.cast("timestamp_ntz"), F.col(moment))).otherwise(0))
+    seconds = lambda length: (length.cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    length = micros(F.col("started_at"), F.col("stopped_at"))
+    return runs.select(
+        "start_event_id", "stop_event_id", "device_id", "started_at", "stopped_at", seconds(length).alias("run_seconds"),
+        seconds(length - (F.col("__stopped_at") - F.col("__started_at"))).alias("off_day_seconds"))

@@ -1,35 +1,55 @@
-"""An upsert sink for streaming aggregates, built on ``foreachBatch``.
-
-Update-mode aggregations emit, per micro-batch, the new value of every key that
-changed.  :func:`upsert_log` stores each batch's rows in its own folder
-``batch_id=<n>`` with an overwrite, so a batch replayed after a restart replaces
-its earlier attempt instead of adding to it (exactly once on top of the
-checkpoint's replay).  :func:`read_upserts` gives the current table: for each key
-the row of the latest batch that touched it.  Readers never see a half-written
-batch because each batch folder is committed by Spark's file commit protocol.
+"""A sink for streams that keep one row per key, without state in the stream.
+
+Each micro-batch is reduced to one row per key and stored in its own folder
+``batches/batch_id=<n>`` with an overwrite, so a batch replayed after a restart
+replaces its earlier attempt instead of adding to it.  Rows of a key from several
+batches are merged on reading by the function that reduced them, which must not
+depend on their order.  Now and then all finished batches are merged into one
+table, and a mark tells readers to start from it.  What a stream has to remember
+thus lies in storage, and neither its memory nor the number of files that a
+reader opens grows with every row ever read.  Merged batches stay in place for
+readers that still use them.
 """
 
 from __future__ import annotations
 
-import os
-from typing import Callable, Sequence
+from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kalends.sources.store import read_if_exists
 
-def upsert_log(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch's changed rows under ``path``."""
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def _merged_through(spark: SparkSession, path: str) -> Optional[int]:
+    marks = read_if_exists(spark, f"{path}/marks")
+    return None if marks is None else marks.agg(F.max("through")).first()[0]
+
+
+def _stored(spark: SparkSession, path: str, through: Optional[int]) -> DataFrame:
+    batches = spark.read.parquet(f"{path}/batches")
+    if through is None:
+        return batches.drop("batch_id")
+    return batches.where(F.col("batch_id") > through).drop("batch_id").unionByName(spark.read.parquet(f"{path}/merged/through={through}"))
+
+
+def merged_log(path: str, merge: Merge, every: int = 32) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each batch under ``path``, merging all stored ones after ``every`` batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        spark, before = batch.sparkSession, batch_id - 1
+        through = _merged_through(spark, path) if batch_id else None
+        # Only batches before this one are merged: they are finished and never replayed.
+        if before - (-1 if through is None else through) >= every:
+            merge(_stored(spark, path, through)).write.mode("overwrite").parquet(f"{path}/merged/through={before}")
+            spark.range(1).select(F.lit(before).alias("through")).write.mode("append").parquet(f"{path}/marks")
+        merge(batch).write.mode("overwrite").parquet(f"{path}/batches/batch_id={batch_id}")
 
     return write
 
 
-def read_upserts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of an upsert log: per key, the row from its latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def read_merged(spark: SparkSession, path: str, merge: Merge) -> DataFrame:
+    """The current row of every key in the log at ``path``."""
+    return merge(_stored(spark, path, _merged_through(spark, path)))

@@ -16,7 +16,7 @@ from kalends.plans.calendar import CALENDAR_COLUMN_NAMES, build_calendar
 from kalends.sources.store import publish_table
 from kalends.sources.tables import SCHEMAS, read_stream, read_table
 from kalends.streaming import activity as S
-from kalends.streaming.sinks import read_upserts
+from kalends.streaming.sinks import read_merged
 from tests.calendar_model import business_days_between, is_business
 
 
@@ -224,7 +224,7 @@ def test_stream_restart_loses_and_doubles_nothing(spark, odd_tables, scratch):
         q.awaitTermination(0.5)
     q.stop()
     S.start_dedup_events(stream, sink, ck).awaitTermination()
-    got = read_upserts(spark, sink, ["event_id"])
+    got = read_merged(spark, sink, S.first_deliveries)
     batch = read_table(spark, odd_tables, "activity_stream")
     want = batch.groupBy("event_id").agg(F.count(F.lit(1)).alias("want_n"), F.min("received_ts").alias("want_first"))
     joined = got.join(want, "event_id", "full")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kalends.plans import jobs
 from kalends.sources.tables import read_table
+from kalends.streaming.sinks import merged_log, read_merged
 
 
 def test_streams_go_on_where_they_stopped(spark, tiny_tables, scratch):
@@ -23,3 +24,13 @@ def test_streams_go_on_where_they_stopped(spark, tiny_tables, scratch):
     assert ids(attached) == ids(events)
     assert ids(once) == Counter(set(ids(events)))
     assert daily.agg(F.sum("events")).first()[0] == len(ids(events))
+
+
+def test_merged_batches_count_once_even_if_replayed(spark, scratch):
+    total = lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    batch = lambda at: spark.createDataFrame([(at % 2, 1), (7, 1), (7, 1)], "key int, n long")
+    write = merged_log(scratch, total, every=2)
+    for at in (0, 1, 2, 2, 3, 4, 4, 5):  # batches 2 and 4 are replayed after a stop
+        write(batch(at), at)
+    assert {r.key: r.n for r in read_merged(spark, scratch, total).collect()} == {0: 3, 1: 3, 7: 12}
+    assert [r.through for r in spark.read.parquet(f"{scratch}/marks").orderBy("through").collect()] == [1, 3]
