@@ -103,16 +103,16 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is connected to, for the edges ``a``, ``b``.
 
     Each round every node takes the smallest root around it and then that root's own.
+    A round shuffles the edges once; the roots are broadcast while they are few.
     """
-    both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a")).distinct().checkpoint()
-    roots = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root")).checkpoint()
+    both = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)").distinct().checkpoint()
+    roots = both.groupBy("node").agg(F.min("other").alias("root")).checkpoint()
+    nodes = roots.count()
     while True:
-        around = both.join(roots.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("root").alias("near"))
-        jump = roots.select(F.col("node").alias("near"), F.col("root").alias("far"))
-        moved = (
-            roots.join(around, "node").withColumn("near", F.least("root", "near")).join(jump, "near")
-            .select("node", F.least("near", "far").alias("root"), (F.least("near", "far") < F.col("root")).alias("moved")).checkpoint()
-        )
+        around = both.join(bounded_broadcast(roots.withColumnRenamed("node", "other"), nodes), "other").groupBy("node")
+        around = around.agg(F.min("root").alias("near"), F.max(F.when(F.col("node") == F.col("other"), F.col("root"))).alias("own"))
+        jump = bounded_broadcast(roots.select(F.col("node").alias("near"), F.col("root").alias("far")), nodes)
+        moved = around.join(jump, "near").select("node", F.col("far").alias("root"), (F.col("far") < F.col("own")).alias("moved")).checkpoint()
         roots = moved.select("node", "root")
         if moved.filter("moved").isEmpty():
             return roots
@@ -204,30 +204,28 @@ def group_documents(docs: DataFrame, similarity: int = 75) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     features = texts.select("doc_id", features("text").alias("own")).select("doc_id", "own.*").checkpoint()
     filled = features.filter("size > 0 AND doc_id IS NOT NULL")
-    firsts = filled.groupBy("key").agg(F.min("doc_id").alias("doc"))
-    classes = filled.join(firsts, (filled["doc_id"] == firsts["doc"]) & (filled["key"] == firsts["key"]), "left_semi")
-    classes = classes.select(F.col("doc_id").alias("doc"), "signature").dropDuplicates(["doc"])
+    # Documents with the same shingles have the same signature.
+    firsts = filled.groupBy("key").agg(F.min("doc_id").alias("doc"), F.first("signature").alias("signature")).checkpoint()
+    classes = firsts.select("doc", "signature").dropDuplicates(["doc"])
     postings = _postings(classes).checkpoint()
 
     posted = bounded_broadcast(postings.select(F.col("doc").alias("doc_id")).distinct())
     sets = texts.join(posted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("doc"), hashed("text").alias("shingles"))
     sets = sets.join(classes, "doc").checkpoint()
 
-    roots = postings.select("doc", F.col("doc").alias("root")).distinct().checkpoint()
+    # The root of each document that is linked with another one; all others are their own.
+    roots = features.sparkSession.createDataFrame([], "doc long, root long")
     for turn in range(CENTRES + 1):
-        placed = postings.join(roots, "doc")
+        placed = postings.join(bounded_broadcast(roots), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
         pairs = _with_centres(placed) if turn < CENTRES else _between_components(placed, sets, similarity)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = _linked(pairs, sets, similarity)
-        of = lambda side: roots.select(F.col("doc").alias(side), F.col("root").alias(f"root_{side}"))
-        links = links.join(of("a"), "a").join(of("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct().checkpoint()
+        links = _linked(pairs, sets, similarity).checkpoint()
         if not links.isEmpty():
-            merged = components(links).select(F.col("node").alias("root"), F.col("root").alias("new"))
-            roots = roots.join(merged, "root", "left").select("doc", F.coalesce("new", "root").alias("root")).checkpoint()
+            roots = components(links.union(roots)).withColumnRenamed("node", "doc")
 
     group = F.when(F.col("size") > 0, F.coalesce("root", "doc")).otherwise(F.col("doc_id"))
     return (
-        features.join(firsts, "key", "left").join(roots, "doc", "left")
+        features.join(firsts.select("key", "doc"), "key", "left").join(bounded_broadcast(roots), "doc", "left")
         .select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), group).alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
