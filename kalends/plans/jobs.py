@@ -538,8 +538,7 @@ def site_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _shipment_sla(spark, tables_dir, *keep):
-    return SH.shipment_sla(read_table(spark, tables_dir, "shipments"), _valid_rules(spark, tables_dir),
-                           _closure_days(spark, tables_dir), keep)
+    return SH.shipment_sla(read_table(spark, tables_dir, "shipments"), _business_years(spark, tables_dir), keep)
 
 
 def shipment_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -555,8 +554,9 @@ def shipment_sla_by_code_year(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def shipment_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sla = _shipment_sla(spark, tables_dir, "calendar_code", "shipped_on", "delivered_on")
-    return SH.shipment_backlog(sla, _business_years(spark, tables_dir))
+    years = _business_years(spark, tables_dir)
+    sla = SH.shipment_sla(read_table(spark, tables_dir, "shipments"), years, ["calendar_code", "shipped_on", "delivered_on"])
+    return SH.shipment_backlog(sla, years)
 
 
 def shipments_hit_by_closures(spark: SparkSession, tables_dir: str) -> DataFrame:

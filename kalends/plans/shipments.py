@@ -17,19 +17,18 @@ from pyspark.sql import functions as F
 from kalends.functions import codes as C
 from kalends.functions import dates as D
 from kalends.operators.attach import bounded_broadcast
-from kalends.operators.code_business_days import business_years, with_business_count, with_business_date, with_own_calendar
+from kalends.operators.code_business_days import with_business_count, with_business_date, with_own_calendar
 from kalends.plans.rules import CODE_RANGE_END, CODE_RANGE_START, closure_periods_checked
 
 
-def shipment_sla(shipments: DataFrame, rules: DataFrame, closures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def shipment_sla(shipments: DataFrame, years: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Due date, transit business days and status per shipment, with the columns of ``shipments`` named in ``keep``.
 
-    ``rules`` is the valid rule table and ``closures`` the closure days.  A NULL
+    ``years`` is :func:`kalends.operators.code_business_days.business_years`.  A NULL
     or unknown code uses the default rules alone.  Status: 'in_transit',
     'invalid' (delivered before shipped), 'on_time', 'late' or 'unknown'
     (no promise).
     """
-    years = business_years(rules, closures)
     rows = with_own_calendar(shipments, years, "calendar_code", "__calendar")
     rows = with_business_count(rows, years, "__calendar", "shipped_on", "__shipped")
     rows = with_business_count(rows, years, "__calendar", "delivered_on", "__delivered")

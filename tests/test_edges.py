@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from kalends.operators.code_business_days import business_years
 from kalends.functions.holidays import HolidayRule, holiday_flags, rules_frame
 from kalends.operators.business_days import closing_days_by_year
 from kalends.operators.holidays import rule_table_holidays
@@ -48,4 +49,4 @@ def test_shipment_is_due_after_a_long_closure(spark):
     sent = spark.createDataFrame([(1, "A", "x", day, None, 1)], schema)
     closures = spark.sql("SELECT 'A' AS calendar_code, explode(sequence(DATE'2026-03-01', DATE'2029-06-30')) AS cal_date, 1L AS periods, true AS closes_business")
     rules = rules_frame(spark, []).withColumn("calendar_code", F.lit("A")).withColumn("rule_id", F.lit(1))
-    assert [r.due_date for r in shipments.shipment_sla(sent, rules, closures).collect()] == [dt.date(2029, 7, 2)]
+    assert [r.due_date for r in shipments.shipment_sla(sent, business_years(rules, closures)).collect()] == [dt.date(2029, 7, 2)]

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from kalends.operators.code_business_days import business_years
 from kalends.functions.holidays import DEFAULT_RULES, HolidayRule
 from kalends.plans import jobs
 from kalends.plans import ledger as L
@@ -174,7 +175,7 @@ def test_shipment_sla_matches_brute_force(spark, small_tables):
     shipments = read_table(spark, small_tables, "shipments")
     rules = RU.valid_rules(RU.current_holiday_rules(read_table(spark, small_tables, "holiday_rules")))
     closures = RU.closure_days(read_table(spark, small_tables, "closure_periods"))
-    sla = {r.shipment_id: r for r in SH.shipment_sla(shipments, rules, closures).collect()}
+    sla = {r.shipment_id: r for r in SH.shipment_sla(shipments, business_years(rules, closures)).collect()}
     own = {}
     for r in rules.collect():
         own.setdefault(r.calendar_code, []).append(
