@@ -19,9 +19,10 @@ pure expressions.
 
 from __future__ import annotations
 
-from typing import Optional
+from contextlib import contextmanager
+from typing import Iterator, Optional
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +36,10 @@ from kalends.streaming.sinks import merged_log
 
 CALENDAR_STREAM_COLUMNS = ["date_key", "is_business_day", "holiday_name", "is_holiday_season"]
 
+# In every micro-batch each task that keeps state reports to the driver on all state partitions, so what
+# the driver receives grows with their number squared.  State bounded by a lateness fits in a few.
+STATE_PARTITIONS = 16
+
 
 def _trigger(writer, available_now: bool, interval: Optional[str]):
     if available_now:
@@ -42,6 +47,20 @@ def _trigger(writer, available_now: bool, interval: Optional[str]):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in at most ``STATE_PARTITIONS`` partitions.
+
+    A stream takes over the session's settings when it starts, and its checkpoint keeps the number.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(before), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def default_business_day(d):
     """Business-day flag of the default 2000-2100 calendar; NULL outside it."""
     flags = holiday_flags(d)
@@ -98,7 +117,8 @@ def start_windowed_readings(
         "avg_reading",
     )
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, interval).start(sink)
+    with _few_state_partitions(events.sparkSession):
+        return _trigger(writer, available_now, interval).start(sink)
 
 
 # ---------------------------------------------------------------- merged by key

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kalends.plans import jobs
 from kalends.sources.tables import read_table
+from kalends.streaming.activity import STATE_PARTITIONS
 from kalends.streaming.sinks import merged_log, read_merged
 
 
@@ -34,3 +35,25 @@ def test_merged_batches_count_once_even_if_replayed(spark, scratch):
         write(batch(at), at)
     assert {r.key: r.n for r in read_merged(spark, scratch, total).collect()} == {0: 3, 1: 3, 7: 12}
     assert [r.through for r in spark.read.parquet(f"{scratch}/marks").orderBy("through").collect()] == [1, 3]
+
+
+def test_windowed_readings_keep_their_state_in_few_partitions(spark, scratch):
+    # Made-up readings: one delivered twice, one without a value, and a last one that closes the earlier hours.
+    spark.sql("""
+        SELECT event_id, 1L AS device_id, 'LAB' AS site_code, to_timestamp_ntz(at) AS event_ts, 'reading' AS event_kind,
+            reading, '' AS payload, to_timestamp_ntz(at) AS received_ts
+        FROM VALUES (1L, '2024-05-06 10:05:00', 2D), (1L, '2024-05-06 10:05:00', 2D), (2L, '2024-05-06 10:50:00', 4D),
+            (3L, '2024-05-06 11:10:00', NULL), (4L, '2024-05-07 09:00:00', 9D) AS t(event_id, at, reading)
+    """).coalesce(1).write.parquet(os.path.join(scratch, "activity_stream.parquet"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        found = jobs.stream_windowed_readings(spark, scratch, target=os.path.join(scratch, "run"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    rows = {(r.window_start.hour, r.readings, r.avg_reading) for r in found.collect()}
+    assert rows == {(10, 2, 3.0), (11, 0, None)}
+    for step in ("0", "1"):
+        kept = [name for name in os.listdir(os.path.join(scratch, "run", "checkpoint", "state", step)) if name.isdigit()]
+        assert len(kept) == STATE_PARTITIONS
