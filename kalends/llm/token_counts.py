@@ -8,9 +8,10 @@ each distinct one once in a worker.
 
 from __future__ import annotations
 
+import os
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,15 @@ class PieceCounter:
             self.merged.update(zip(part, map(len, codes)))
 
 
+def _counts(batches: Iterator[pa.Array], rules: str, whole: frozenset[str]) -> Iterator[pa.Array]:
+    # The tokenizer's threads would compete with other tasks, and each one keeps memory that the worker never gets back.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    counter = PieceCounter(_plain(Tokenizer.from_str(rules)), whole)
+    for texts in batches:
+        for at in range(0, len(texts), 256):
+            yield pa.array(counter.counts(texts[at : at + 256].to_pylist()), pa.int64())
+
+
 def token_count(spark: SparkSession, text: Column, path: str) -> Column:
     """The number of tokens of ``text`` by the tokenizer file at ``path``, whole texts, without added tokens.
 
@@ -90,14 +100,8 @@ def token_count(spark: SparkSession, text: Column, path: str) -> Column:
         rules = file.read()
     shared: Broadcast = spark.sparkContext.broadcast((rules, whole_tokens(_plain(Tokenizer.from_str(rules)))))
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        rules, whole = shared.value
-        counter = PieceCounter(_plain(Tokenizer.from_str(rules)), whole)
-        for texts in batches:
-            listed = texts.tolist()
-            yield pd.Series(
-                [n for at in range(0, len(listed), 256) for n in counter.counts(listed[at : at + 256])], dtype="int64"
-            )
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _counts(batches, *shared.value)
 
     return count(F.coalesce(text, F.lit("")))
