@@ -47,8 +47,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encodes the texts; ``decodes`` says whether the ids give back the text."""
     path = vocabulary_path("byte_bpe_50k.tiktoken")
-    coded = docs.select("doc_id", "text", byte_bpe.encode(F.col("text"), path).alias("ids"))
-    same = byte_bpe.decode(F.col("ids"), path) == F.coalesce("text", F.lit("")).cast("binary")
+    coded = docs.select("doc_id", "text", byte_bpe.encode_and_decode(F.col("text"), path).alias("coded")).select("doc_id", "text", "coded.*")
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes"))
 
 

@@ -27,7 +27,9 @@ BYTES_A_QUERY = 1_000_000
 # A query contracts each word at most so often before it hands over its state, which bounds its memory on long words.
 STEPS_A_QUERY = 64
 # Tokens decoded by one query; longer texts are put together from several.
-TOKENS_A_QUERY = 200_000
+TOKENS_A_QUERY = 100_000
+# Texts encoded or decoded together.
+TEXTS = 500
 
 CONTRACT = f"""
 WITH RECURSIVE step(round, word, ids) AS (
@@ -161,6 +163,15 @@ class Codec:
 codec = once(Codec)
 
 
+def _in_parts(batches: Iterator[pa.Array], work: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """``work`` done on a few rows at a time, each result handed on at once."""
+    for rows in batches:
+        for at in range(0, len(rows), TEXTS):
+            yield work(rows[at : at + TEXTS])
+    codec.forget()  # the worker may live on for other work
+    pa.default_memory_pool().release_unused()
+
+
 def encode(text: Column, path: str) -> Column:
     """The token ids of ``text`` by the rank file at ``path``, as an array of int.
 
@@ -170,10 +181,7 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [codec(path).encode(texts[at : at + 500].to_pylist()) for at in range(0, len(texts), 500)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-        codec.forget()  # the worker may live on for other work
+        return _in_parts(batches, lambda texts: codec(path).encode(texts.to_pylist()))
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -186,9 +194,23 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            parts = [codec(path).decode(lists[at : at + 200]) for at in range(0, len(lists), 200)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-        codec.forget()
+        return _in_parts(batches, lambda lists: codec(path).decode(lists))
 
     return joined(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def encode_and_decode(text: Column, path: str) -> Column:
+    """A struct of the ``ids`` that :func:`encode` gives and the bytes ``decoded`` that :func:`decode` makes of them.
+
+    One worker does both.  Two columns would keep two workers a task, each with a vocabulary and a database.
+    """
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = codec(path).encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([ids, codec(path).decode(ids)], ["ids", "decoded"])
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _in_parts(batches, both)
+
+    return coded(F.coalesce(text, F.lit("")))

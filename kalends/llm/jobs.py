@@ -71,8 +71,8 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = vocabulary_path("byte_bpe_50k.tiktoken")
     return (
         read(spark, tables_dir, "documents")
-        .select("doc_id", byte_bpe.encode(F.col("text"), path).alias("ids"))
-        .select("doc_id", "ids", byte_bpe.decode(F.col("ids"), path).alias("decoded"))
+        .select("doc_id", byte_bpe.encode_and_decode(F.col("text"), path).alias("coded"))
+        .select("doc_id", "coded.*")
         .select(
             "doc_id",
             F.size("ids").cast("long").alias("n_tokens"),

@@ -31,3 +31,9 @@ def test_odd_and_empty_documents(spark, odd_tables, scratch):
         found = corpus_pipeline.run(spark, folder)
         assert found.where("NOT decodes").count() == 0
         assert (found.count() > 0) == (name == "odd")
+
+
+def test_encoding_and_decoding_share_a_worker(spark, small_tables):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    plan = corpus_pipeline.token_ids(spark, docs, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
