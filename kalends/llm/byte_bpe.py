@@ -18,18 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kalends.llm.batches import in_parts
 from kalends.llm.splitting import once, pieces
 
-# Encoded words that a worker keeps, about 60 MB, and words merged by one query.
-KEPT_WORDS = 300_000
+# Encoded words that a worker keeps, about 20 MB, and words merged by one query.
+KEPT_WORDS = 100_000
 WORDS_A_QUERY = 50_000
 BYTES_A_QUERY = 1_000_000
 # A query contracts each word at most so often before it hands over its state, which bounds its memory on long words.
 STEPS_A_QUERY = 64
 # Tokens decoded by one query; longer texts are put together from several.
 TOKENS_A_QUERY = 100_000
-# Texts encoded or decoded together.
-TEXTS = 500
 
 CONTRACT = f"""
 WITH RECURSIVE step(round, word, ids) AS (
@@ -164,10 +163,8 @@ codec = once(Codec)
 
 
 def _in_parts(batches: Iterator[pa.Array], work: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
-    """``work`` done on a few rows at a time, each result handed on at once."""
-    for rows in batches:
-        for at in range(0, len(rows), TEXTS):
-            yield work(rows[at : at + TEXTS])
+    """``work`` done on a few rows at a time; then the codec is let go."""
+    yield from in_parts(batches, work)
     codec.forget()  # the worker may live on for other work
     pa.default_memory_pool().release_unused()
 

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kalends.llm.batches import in_parts
 from kalends.operators.attach import bounded_broadcast
 from kalends.sources.store import work_dir
 
@@ -81,22 +82,25 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return least.astype(np.uint32).view(np.int32)
 
 
+def _signed(texts: pa.Array) -> pa.Array:
+    sizes, keys, rows = [], [], []
+    for text in texts:
+        found = shingles(text.as_py())
+        sizes.append(len(found))
+        keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
+        rows.append(signature(found))
+    lists = pa.ListArray.from_arrays(
+        pa.array(np.arange(len(rows) + 1) * COORDINATES, pa.int32()), pa.array(np.concatenate([*rows, np.empty(0, np.int32)]), pa.int32())
+    )
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists], ["size", "key", "signature"])
+
+
 def _features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        sizes, keys, rows = [], [], []
-        for text in texts:
-            found = shingles(text.as_py())
-            sizes.append(len(found))
-            keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-            rows.append(signature(found))
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.arange(len(rows) + 1) * COORDINATES, pa.int32()), pa.array(np.concatenate([*rows, np.empty(0, np.int32)]), pa.int32())
-        )
-        yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists], ["size", "key", "signature"])
+    return in_parts(batches, _signed)
 
 
-def _shingles(texts: pa.Array) -> pa.Array:
-    return pa.array([shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
+def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return in_parts(batches, lambda texts: pa.array([shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64())))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -214,7 +218,8 @@ def group_documents(docs: DataFrame, similarity: int = 75) -> DataFrame:
     sets = sets.join(classes, "doc").checkpoint()
 
     # The root of each document that is linked with another one; all others are their own.
-    roots = features.sparkSession.createDataFrame([], "doc long, root long")
+    # An empty range needs no Python; rows from Python would start workers besides those that read the texts.
+    roots = features.sparkSession.range(0).selectExpr("id AS doc", "id AS root")
     for turn in range(CENTRES + 1):
         placed = postings.join(bounded_broadcast(roots), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
         pairs = _with_centres(placed) if turn < CENTRES else _between_components(placed, sets, similarity)

@@ -13,10 +13,12 @@ from __future__ import annotations
 from typing import Iterator, NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kalends.llm.batches import in_parts
+
 # Labelled documents of each class that vote; with the latent directions they take about 4 MB.
 VOTERS_A_CLASS = 2_000
 DIRECTIONS = 96
@@ -26,6 +28,7 @@ WORD_TERMS, SHAPE_TERMS = 2_048, 4_096
 REPEATED, TOLD_BEFORE = WORD_TERMS + SHAPE_TERMS, WORD_TERMS + SHAPE_TERMS + 1
 TERMS = WORD_TERMS + SHAPE_TERMS + 2
 BLOCK_BYTES = 1 << 20
+TEXTS = 256  # compared with the voters together
 
 # Classes of bytes: blanks, lower case and letters beyond ASCII, upper case, digits, and signs by their last bits.
 _SHAPE = np.array(
@@ -68,6 +71,23 @@ def term_weights(text: str) -> np.ndarray:
     return weights / (np.linalg.norm(weights) or 1.0)
 
 
+def _weights(texts: pa.Array) -> np.ndarray:
+    """The terms of each text as a row of a matrix."""
+    terms = np.empty((len(texts), TERMS), np.float32)
+    for row, text in zip(terms, texts):
+        row[:] = term_weights(text.as_py())
+    return terms
+
+
+def _sparse(texts: pa.Array) -> pa.Array:
+    """The terms of each text that aren't zero, with their weights."""
+    rows = _weights(texts)
+    text, terms = np.nonzero(rows)
+    ends = pa.array(np.searchsorted(text, np.arange(len(rows) + 1)), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (terms.astype(np.int32), rows[text, terms])]
+    return pa.StructArray.from_arrays(lists, ["terms", "weights"])
+
+
 class Voters(NamedTuple):
     """Labelled documents as latent unit vectors, and the map from terms to that space."""
 
@@ -113,12 +133,9 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, usable: Column) -> Vot
         known.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(VOTERS_A_CLASS) for value in (0, 1)
     ]
 
-    @F.pandas_udf("terms array<int>, weights array<float>")
-    def sparse(texts: pd.Series) -> pd.DataFrame:
-        rows = [term_weights(text) for text in texts]
-        terms = [np.flatnonzero(row).astype(np.int32) for row in rows]
-        weights = [row[at].astype(np.float32) for row, at in zip(rows, terms)]
-        return pd.DataFrame({"terms": pd.Series(terms, dtype=object), "weights": pd.Series(weights, dtype=object)})
+    @F.arrow_udf("terms array<int>, weights array<float>")
+    def sparse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_parts(batches, _sparse, TEXTS)
 
     found = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -141,13 +158,11 @@ def quality_score(docs: DataFrame, voters: Voters | None, text: str = "text") ->
     """
     shared = docs.sparkSession.sparkContext.broadcast(voters)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            scores = np.full(len(texts), 0.5)
-            for at in range(0, len(texts) if shared.value else 0, 256):
-                terms = np.array([term_weights(text) for text in texts[at : at + 256]], np.float32)
-                scores[at : at + 256] = shared.value.scores(terms)
-            yield pd.Series(scores)
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(_weights(texts)) if shared.value else np.full(len(texts), 0.5))
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_parts(batches, scores, TEXTS)
 
     return score(F.coalesce(F.col(text), F.lit("")))
